@@ -14,6 +14,13 @@ MONTH_NAMES = [
 ]
 
 
+# Text values that count as missing: the empty field and the usual NA spellings.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
+    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -14,15 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import normal_ppf
-from statframe.functions.scalar import month_bucket, round_half_even
+from statframe.functions.scalar import MISSING_TOKENS, month_bucket, round_half_even
 from statframe.operators.common import join_null_safe, long_values, numeric_columns, rank_rows, scalar
 from statframe.operators.ranks import exact_quantiles, expand_ranks, global_rank
 
-# Text values read as "missing" when profiling raw text columns.
-MISSING_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
-    "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-]
 
 
 def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
@@ -154,25 +149,51 @@ def _pair_corr(a: Column, b: Column) -> Column:
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregate computes the upper triangle with numerically stable
-    co-moments; the lower triangle mirrors it.  NULL when fewer than two rows
-    or a constant column; the diagonal is exactly 1 where defined.
+    Rows are grouped by their pattern of NULLs; each pattern gets the plain
+    sums of shifted values and cross products (one aggregate of about p^2/2
+    sums).  Each pattern row is then exploded into the column pairs it
+    completes and the pair sums are added up -- so no per-row pair explosion
+    and no per-pair conditional aggregate.  Values are shifted by their mean
+    first to avoid cancellation.  NULL when fewer than two complete rows or a
+    column is constant on them; the diagonal is exactly 1 where defined.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    d = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    exprs, names = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            if i == j:
-                sd = F.stddev_samp(F.col(a))
-                e = F.when(sd > 0, F.lit(1.0))
-            else:
-                e = _pair_corr(F.col(a), F.col(b))
-            exprs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), e.alias("corr")))
-            names.append((a, b))
-    row = d.agg(F.array(*exprs).alias("pairs"))
-    upper = row.select(F.explode("pairs").alias("p")).select("p.*")
+    p = len(cols)
+    shift = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    q = [f"`{c}`" for c in cols]
+    x = [f"(CAST({q[i]} AS DOUBLE) - ({float(shift[c] or 0.0)!r}))" for i, c in enumerate(cols)]
+    xz = [f"coalesce({xi}, 0D)" for xi in x]
+    mask = "concat(" + ", ".join(f"CASE WHEN {qi} IS NULL THEN '0' ELSE '1' END" for qi in q) + ")"
+    sums = ["count(1) AS n"] + [f"sum({xz[i]}) AS s{i}" for i in range(p)]
+    sums += [f"sum({xz[i]} * {xz[j]}) AS q{i}_{j}" for i in range(p) for j in range(i, p)]
+    by_mask = df.groupBy(F.expr(mask).alias("_mask")).agg(*[F.expr(e) for e in sums])
+    pairs = []
+    for i in range(p):
+        for j in range(i, p):
+            pairs.append(
+                f"CASE WHEN substring(_mask, {i + 1}, 1) = '1' AND substring(_mask, {j + 1}, 1) = '1' THEN "
+                f"named_struct('i', {i}, 'j', {j}, 'n', n, 'sa', s{i}, 'sb', s{j}, 'qaa', q{i}_{i}, "
+                f"'qbb', q{j}_{j}, 'qab', q{i}_{j}) END")
+    arr = "filter(array(" + ", ".join(pairs) + "), e -> e IS NOT NULL)"
+    exploded = by_mask.select(F.explode(F.expr(arr)).alias("e")).select("e.*")
+    tot = exploded.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "qaa", "qbb", "qab"]])
+    n = F.col("n").cast("double")
+    vaa = F.col("qaa") - F.col("sa") * F.col("sa") / n
+    vbb = F.col("qbb") - F.col("sb") * F.col("sb") / n
+    cab = F.col("qab") - F.col("sa") * F.col("sb") / n
+    # Treat a deviation sum that is zero up to rounding as a constant column.
+    tiny_a = vaa <= 1e-12 * F.greatest(F.col("qaa"), F.lit(1e-300))
+    tiny_b = vbb <= 1e-12 * F.greatest(F.col("qbb"), F.lit(1e-300))
+    defined = (F.col("n") >= 2) & ~tiny_a & ~tiny_b
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        defined, F.least(F.greatest(cab / F.sqrt(vaa * vbb), F.lit(-1.0)), F.lit(1.0)))
+    names = F.array(*[F.lit(c) for c in cols])
+    upper = tot.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
+                       F.element_at(names, F.col("j") + 1).alias("col_b"), r.alias("corr"))
+    # Pairs without any complete row still get a (NULL) entry.
+    spark = df.sparkSession
+    grid = spark.createDataFrame([(cols[i], cols[j]) for i in range(p) for j in range(i, p)], "col_a string, col_b string")
+    upper = grid.join(upper, ["col_a", "col_b"], "left")
     lower = upper.where(F.col("col_a") != F.col("col_b")).select(
         F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
     return upper.unionByName(lower)
