@@ -226,3 +226,12 @@ def hotel_cancellation_study(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, cancellation rate and held-out metrics of the cancellation model."""
     return run_cancellation_study(bookings(spark, folder))["summary"]
 
+
+
+def load_bookings_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """First step of the cancellation study on a CSV export: missing-value tokens
+    (including the text NULL in agent and company) become NULL, then whole-row
+    duplicates are removed."""
+    from statframe.sources.csv import read_csv
+
+    return clean.drop_duplicates(read_csv(spark, path, schema))

@@ -195,3 +195,11 @@ def residual_table(predictions: DataFrame) -> DataFrame:
     return metrics.residuals(predictions, TARGET, "prediction", keep=["id", "date"]).select(
         "id", "date", "price", "prediction", "residual")
 
+
+
+def load_sales_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """First step of the price study on a CSV export: header, missing-value tokens
+    to NULL, types inferred (or cast to ``schema``)."""
+    from statframe.sources.csv import read_csv
+
+    return read_csv(spark, path, schema)

@@ -274,3 +274,10 @@ def run_customer_study(df: DataFrame) -> dict[str, DataFrame]:
 def customer_complaint_study(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out metrics of the three complaint models, best F1 first."""
     return run_customer_study(customers(spark, folder))["summary"]
+
+
+def load_customers_tsv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """First step of the customer study on the tab-separated campaign file."""
+    from statframe.sources.csv import read_tsv
+
+    return read_tsv(spark, path, schema)

@@ -125,3 +125,67 @@ def retail_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
                                        "missing_description"]],
         (F.col("rows") - distinct_rows).cast("long").alias("repeated"),
     )
+
+
+def source_schema(spark: SparkSession, folder: str):
+    """Schema of the eight source columns (Invoice to Country)."""
+    return lines(spark, folder).select(*SOURCE_COLUMNS).schema
+
+
+SOURCE_SCHEMA_DDL = ("Invoice string, StockCode string, Description string, Quantity int, "
+                     "InvoiceDate timestamp_ntz, Price double, Customer_ID double, Country string")
+
+
+def load_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The combined lines CSV: tokens to NULL, lenient numeric and timestamp casts."""
+    from pyspark.sql.types import StructType
+
+    from statframe.sources.csv import read_csv
+
+    return read_csv(spark, path, StructType.fromDDL(SOURCE_SCHEMA_DDL))
+
+
+def retail_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the source columns as a CSV folder (header per file, no index) and read them back losslessly."""
+    from statframe.sources.csv import read_delimited, write_csv
+    from statframe.sources.scratch import new_folder
+
+    d = lines(spark, folder).select(*SOURCE_COLUMNS)
+    out = new_folder(spark, "retail_export")
+    write_csv(d, out)
+    return read_delimited(spark, out, ",", d.schema, tokens=None)
+
+
+def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
+    """All tables of the country comparison; ``summary`` holds one row per response."""
+    from statframe.functions.distributions import f_upper_tail, kolmogorov_tail, ks_statistic_scale
+
+    d = df.cache()
+    out = {
+        "missing_profile": profile.missing_profile(d.select(*SOURCE_COLUMNS)),
+        "describe": profile.describe(d, RESPONSES),
+        "monthly_quantity": profile.monthly_sum(d, "InvoiceDate", "Quantity", "total_quantity"),
+        "products_per_country": profile.distinct_by_group(d, FACTOR, "StockCode", name="products"),
+        "price_qq": profile.qq_normal(d, "Price"),
+    }
+    anova = stats.anova_oneway(d, RESPONSES, FACTOR)
+    res = stats.residuals_long(d, RESPONSES, FACTOR).cache()
+    ks = stats._ks_from_residuals(res)
+    bp = stats._bp_from_residuals(res, FACTOR)
+    kw = stats.kruskal_wallis(d, RESPONSES, FACTOR)
+    out.update(anova=anova, ks=ks, breusch_pagan=bp, kruskal_wallis=kw)
+    j = (anova.select("response", F.col("f").alias("anova_f"), F.col("p").alias("anova_p"))
+         .join(ks.select("response", F.col("d").alias("ks_d"), F.col("p").alias("ks_p")), "response", "full")
+         .join(bp.select("response", "n", "k", F.col("f").alias("bp_f")), "response", "full")
+         .join(kw.select("response", F.col("h").alias("kw_h"), F.col("p").alias("kw_p")), "response", "full"))
+    ks_p = kolmogorov_tail(ks_statistic_scale(F.col("n")) * F.col("ks_d"))
+    bp_p = f_upper_tail(F.col("bp_f"), F.col("k") - 1, F.col("n") - F.col("k"))
+    use_rank = (F.coalesce(ks_p < 0.05, F.lit(False)) | F.coalesce(bp_p < 0.05, F.lit(False)))
+    out["summary"] = j.select("response", F.col("n").cast("long"), F.col("k").cast("long"), "anova_f", "anova_p",
+                              "ks_d", "bp_f", use_rank.alias("use_rank_test"), "kw_h", "kw_p")
+    return out
+
+
+def retail_country_study(spark: SparkSession, folder: str) -> DataFrame:
+    """ANOVA, its assumption checks and the Kruskal-Wallis test, one row per response."""
+    return run_country_study(lines(spark, folder))["summary"]
