@@ -188,20 +188,95 @@ def lasso_nonzero(fit: LassoFit) -> DataFrame:
 # ---------------------------------------------------------------- classification
 
 
+@dataclass
+class LogisticFit:
+    coefficients: np.ndarray
+    intercept: float
+    iterations: int
+    gradient_norm: float
+
+
+def _newton_terms(df: DataFrame, label: str, features_col: str, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian of the summed log loss at ``beta`` (intercept first).
+
+    Each Arrow batch contributes X'(p - y) and X' diag(p(1 - p)) X computed with
+    NumPy inside its task; Spark adds the partial sums by matrix position, so
+    only the (p+1)^2 totals reach the driver.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    k = len(beta)
+    b = [float(v) for v in beta]
+
+    def partial(batches):
+        import numpy as _np
+        import pandas as _pd
+
+        beta_ = _np.array(b)
+        g = _np.zeros(k)
+        h = _np.zeros((k, k))
+        seen = False
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            seen = True
+            x = _np.vstack(pdf["_x"].to_numpy()).astype(float)
+            x1 = _np.hstack([_np.ones((x.shape[0], 1)), x])
+            m = x1 @ beta_
+            p = 1.0 / (1.0 + _np.exp(-m))
+            y = pdf["_y"].to_numpy().astype(float)
+            g += x1.T @ (p - y)
+            h += (x1 * (p * (1.0 - p))[:, None]).T @ x1
+        if seen:
+            yield _pd.DataFrame({"pos": _np.arange(k + k * k), "v": _np.concatenate([g, h.reshape(-1)])})
+
+    rows = df.select(vector_to_array(F.col(features_col)).alias("_x"), F.col(label).cast("double").alias("_y"))
+    sums = rows.mapInPandas(partial, "pos long, v double").groupBy("pos").agg(F.sum("v").alias("v")).collect()
+    vec = np.zeros(k + k * k)
+    for r in sums:
+        vec[int(r["pos"])] = r["v"]
+    return vec[:k], vec[k:].reshape(k, k)
+
+
 def fit_logistic(train: DataFrame, label: str, features_col: str = "features", C: float = 1.0,
-                 max_iter: int = 1000, weight: str | None = None):
+                 max_iter: int = 1000, newton_steps: int = 8) -> LogisticFit:
     """Binary logistic regression minimising C * sum log loss + ||w||^2 / 2 (intercept free).
 
-    MLlib minimises mean log loss + regParam ||w||^2 / 2, so regParam = 1/(C n)
-    with ``standardization=False`` reaches the same optimum.
+    MLlib's L-BFGS (mean log loss + regParam ||w||^2 / 2 with regParam = 1/(C n)
+    and ``standardization=False`` has the same optimum) gets close; a few
+    Newton steps on exact gradient and Hessian sums then settle the unique
+    optimum to machine precision.
     """
-    n = train.count()
+    d = train.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double")).cache()
+    n = d.count()
     lr = LogisticRegression(featuresCol=features_col, labelCol=label, regParam=1.0 / (C * n), elasticNetParam=0.0,
-                            standardization=False, maxIter=max_iter, tol=1e-10, fitIntercept=True,
-                            family="binomial")
-    if weight:
-        lr = lr.setWeightCol(weight)
-    return lr.fit(train.withColumn(label, F.col(label).cast("double")))
+                            standardization=False, maxIter=max_iter, tol=1e-6, fitIntercept=True, family="binomial")
+    m = lr.fit(d)
+    beta = np.concatenate([[m.intercept], m.coefficients.toArray()])
+    lam = np.ones(len(beta)) / C
+    lam[0] = 0.0
+    gnorm = float("inf")
+    for _ in range(newton_steps):
+        g, h = _newton_terms(d, label, features_col, beta)
+        g = g + lam * beta
+        gnorm = float(np.max(np.abs(g)))
+        step = np.linalg.solve(h + np.diag(lam), g)
+        beta = beta - step
+        if np.max(np.abs(step)) <= 1e-12 * max(1.0, float(np.max(np.abs(beta)))):
+            break
+    d.unpersist()
+    return LogisticFit(beta[1:], float(beta[0]), m.summary.totalIterations, gnorm)
+
+
+def predict_logistic(df: DataFrame, fit: LogisticFit, features_col: str = "features") -> DataFrame:
+    """Adds ``probability`` of class 1 and ``prediction`` (1 when probability > 0.5)."""
+    from pyspark.ml.functions import vector_to_array
+
+    coef = "array(" + ", ".join(f"{float(c)!r}D" for c in fit.coefficients) + ")"
+    margin = F.expr(f"{fit.intercept!r}D + aggregate(zip_with(_lx, {coef}, (a, b) -> a * b), 0D, (s, t) -> s + t)")
+    out = df.withColumn("_lx", vector_to_array(F.col(features_col))).withColumn("probability",
+                                                                                 1.0 / (1.0 + F.exp(-margin)))
+    return out.withColumn("prediction", F.when(F.col("probability") > 0.5, 1).otherwise(0)).drop("_lx")
 
 
 def fit_decision_tree(train: DataFrame, label: str, features_col: str = "features", weight: str | None = None,

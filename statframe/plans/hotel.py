@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from statframe.functions.scalar import booking_dates, month_number, recode
 from statframe.operators import clean, features, metrics, models, profile, sampling, stats
 from statframe.operators.common import rank_rows
+from statframe.plans.sqltext import missing_profile_sql
 from statframe.sources.tables import read_table
 
 LABEL = "is_canceled"
@@ -120,11 +121,12 @@ def hotel_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(train: DataFrame, C: float = 1.0) -> DataFrame:
     """Prepare features on ``train``, fit the penalised logistic model, return (feature, coefficient)."""
+    train = train.cache()
     pre = features.fit_preprocessor(train, NUMERIC, CATEGORICAL)
-    x = pre.transform(train, keep=[LABEL]).where(F.col(LABEL).isNotNull())
+    x = pre.transform(train.where(F.col(LABEL).isNotNull()), keep=[LABEL])
     m = models.fit_logistic(x, LABEL, C=C)
     rows = [("intercept", float(m.intercept))]
-    rows += [(n, float(c)) for n, c in zip(pre.feature_names(), m.coefficients.toArray())]
+    rows += [(n, float(c)) for n, c in zip(pre.feature_names(), m.coefficients)]
     return train.sparkSession.createDataFrame(rows, "feature string, coefficient double")
 
 
@@ -196,23 +198,25 @@ def run_cancellation_study(raw: DataFrame, seed: int = 42, test_size: float = 0.
     labelled = d.where(F.col(LABEL).isNotNull())
     if balance_before_split:
         labelled, method = sampling.auto_balance(labelled, LABEL, seed)
-    split = sampling.stratified_split(labelled, LABEL, test_size, seed).cache()
+    # The split is written to the shared checkpoint folder: later passes reread it
+    # instead of recomputing dedup, balancing and ranking, and it survives lost executors.
+    split = sampling.stratified_split(labelled, LABEL, test_size, seed).checkpoint(eager=True)
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
     if not balance_before_split:
         train, method = sampling.auto_balance(train, LABEL, seed)
+        train = train.checkpoint(eager=True)
     out["balance"] = spark.createDataFrame([(method,)], "method string")
     pre = features.fit_preprocessor(train, NUMERIC, CATEGORICAL)
     x_train = pre.transform(train, keep=[LABEL])
     m = models.fit_logistic(x_train, LABEL, C=C)
     coefs = spark.createDataFrame(
-        [("intercept", float(m.intercept))] + [(n, float(c)) for n, c in zip(pre.feature_names(),
-                                                                             m.coefficients.toArray())],
+        [("intercept", float(m.intercept))] + [(n, float(c)) for n, c in zip(pre.feature_names(), m.coefficients)],
         "feature string, coefficient double")
     out["coefficients"] = coefs
     out["odds_ratios"] = metrics.odds_ratios(coefs)
     out["importance"] = metrics.coefficient_importance(coefs)
-    pred = m.transform(pre.transform(test, keep=[LABEL])).select(LABEL, F.col("prediction").cast("int"))
+    pred = models.predict_logistic(pre.transform(test, keep=[LABEL]), m).select(LABEL, "prediction")
     out.update(prediction_reports(pred))
     rows_raw = raw.agg(F.count(F.lit(1))).scalar()
     dist = d.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col(LABEL) == 1).cast("double")).alias("r"))
@@ -235,3 +239,117 @@ def load_bookings_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     from statframe.sources.csv import read_csv
 
     return clean.drop_duplicates(read_csv(spark, path, schema))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one per job it can state
+
+_TEXT = ["hotel", "arrival_date_month", "meal", "country", "market_segment", "distribution_channel",
+         "reserved_room_type", "assigned_room_type", "deposit_type", "agent", "company", "customer_type",
+         "reservation_status"]
+_OTHER = ["is_canceled", "lead_time", "arrival_date_year", "arrival_date_week_number", "arrival_date_day_of_month",
+          "stays_in_weekend_nights", "stays_in_week_nights", "adults", "children", "babies", "is_repeated_guest",
+          "previous_cancellations", "previous_bookings_not_canceled", "booking_changes", "days_in_waiting_list",
+          "adr", "required_car_parking_spaces", "total_of_special_requests", "reservation_status_date"]
+
+HOTEL_DEDUP_SQL = "SELECT DISTINCT * FROM hotel_bookings"
+
+HOTEL_MISSING_PROFILE_SQL = missing_profile_sql("hotel_bookings", _TEXT, _OTHER)
+
+HOTEL_CANCELLATION_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM hotel_bookings),
+s AS (SELECT CASE is_canceled WHEN 0 THEN 'Não Cancelada' WHEN 1 THEN 'Cancelada' END AS status FROM d),
+c AS (SELECT status, count(*) AS bookings FROM s WHERE status IS NOT NULL GROUP BY status)
+SELECT status, bookings::BIGINT AS bookings, round_even(100.0 * bookings / sum(bookings) OVER (), 2) AS pct,
+       (row_number() OVER (ORDER BY bookings DESC, status))::INT AS rank
+FROM c
+"""
+
+HOTEL_CANCEL_BY_MONTH_SQL = """
+WITH d AS (SELECT DISTINCT * FROM hotel_bookings)
+SELECT arrival_date_month, is_canceled,
+       (list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September',
+                       'October', 'November', 'December'], arrival_date_month))::INT AS month_order,
+       count(*)::BIGINT AS bookings
+FROM d GROUP BY arrival_date_month, is_canceled
+"""
+
+HOTEL_CANCEL_BY_HOTEL_SQL = """
+WITH d AS (SELECT DISTINCT * FROM hotel_bookings)
+SELECT hotel, is_canceled, count(*)::BIGINT AS bookings FROM d GROUP BY hotel, is_canceled
+"""
+
+HOTEL_TOP_COUNTRIES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM hotel_bookings),
+c AS (SELECT country, count(*) AS bookings FROM d WHERE country IS NOT NULL AND country <> 'NULL' GROUP BY country),
+r AS (SELECT country, bookings::BIGINT AS bookings, (row_number() OVER (ORDER BY bookings DESC, country))::INT AS rank
+      FROM c)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+HOTEL_LEAD_TIME_BOXES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM hotel_bookings),
+v AS (SELECT is_canceled, lead_time::DOUBLE AS v FROM d WHERE lead_time IS NOT NULL),
+q AS (SELECT is_canceled, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM v GROUP BY is_canceled)
+SELECT q.is_canceled, q.n::BIGINT AS n, q.q1, q.median, q.q3,
+       min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1) AND v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1) AND v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       (count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1)))::BIGINT
+         AS outliers
+FROM q JOIN v ON q.is_canceled IS NOT DISTINCT FROM v.is_canceled
+GROUP BY q.is_canceled, q.n, q.q1, q.median, q.q3
+"""
+
+HOTEL_LEAD_TIME_AUC_SQL = """
+WITH d AS (SELECT is_canceled AS y, lead_time::DOUBLE AS s FROM hotel_bookings
+           WHERE is_canceled IS NOT NULL AND lead_time IS NOT NULL),
+r AS (SELECT y, (rank() OVER (ORDER BY s) + (count(*) OVER (PARTITION BY s) - 1) / 2.0) AS mr FROM d),
+a AS (SELECT count(*) FILTER (WHERE y = 1) AS n1, count(*) FILTER (WHERE y <> 1) AS n0,
+             sum(mr) FILTER (WHERE y = 1) AS r1 FROM r)
+SELECT n1::BIGINT AS n1, n0::BIGINT AS n0,
+       CASE WHEN n1 > 0 AND n0 > 0 THEN (r1 - n1 * (n1 + 1) / 2.0) / (n1 * n0::DOUBLE) END AS auc
+FROM a
+"""
+
+HOTEL_ARRIVAL_DATES_SQL = """
+WITH m AS (
+  SELECT hotel, arrival_date_year, arrival_date_month, arrival_date_day_of_month, lead_time,
+         CASE WHEN list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August',
+                                  'September', 'October', 'November', 'December'], arrival_date_month) > 0
+              THEN list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August',
+                                  'September', 'October', 'November', 'December'], arrival_date_month)::INT
+         END AS arrival_month_num
+  FROM hotel_bookings),
+a AS (SELECT *, try_strptime(printf('%04d-%02d-%02d', arrival_date_year, arrival_month_num,
+                                    arrival_date_day_of_month), '%Y-%m-%d')::DATE AS arrival_date FROM m)
+SELECT *, (arrival_date - lead_time::INT) AS booking_date FROM a
+"""
+
+HOTEL_ONE_HOT_SQL = """
+WITH d AS (SELECT hotel, meal, market_segment, distribution_channel, is_repeated_guest::VARCHAR AS is_repeated_guest,
+                  deposit_type, customer_type, arrival_date_year FROM hotel_bookings),
+l AS (UNPIVOT (SELECT * FROM d) ON hotel, meal, market_segment, distribution_channel, is_repeated_guest,
+      deposit_type, customer_type INTO NAME "column" VALUE level),
+nl AS (SELECT arrival_date_year, 'hotel' AS "column", hotel AS level FROM d WHERE hotel IS NULL
+       UNION ALL SELECT arrival_date_year, 'meal', meal FROM d WHERE meal IS NULL
+       UNION ALL SELECT arrival_date_year, 'market_segment', market_segment FROM d WHERE market_segment IS NULL
+       UNION ALL SELECT arrival_date_year, 'distribution_channel', distribution_channel FROM d
+                 WHERE distribution_channel IS NULL
+       UNION ALL SELECT arrival_date_year, 'is_repeated_guest', is_repeated_guest FROM d WHERE is_repeated_guest IS NULL
+       UNION ALL SELECT arrival_date_year, 'deposit_type', deposit_type FROM d WHERE deposit_type IS NULL
+       UNION ALL SELECT arrival_date_year, 'customer_type', customer_type FROM d WHERE customer_type IS NULL),
+allv AS (SELECT arrival_date_year, "column", level FROM l UNION ALL SELECT * FROM nl),
+seen AS (SELECT DISTINCT "column", level FROM allv WHERE arrival_date_year <= 2016 AND level IS NOT NULL),
+app AS (SELECT "column", level, count(*)::BIGINT AS rows FROM allv WHERE arrival_date_year >= 2017
+        GROUP BY "column", level)
+SELECT a."column", a.level, CASE WHEN s.level IS NOT NULL THEN a."column" || '_' || a.level END AS slot, a.rows
+FROM app a LEFT JOIN seen s ON a."column" = s."column" AND a.level = s.level
+"""
+
+HOTEL_FILL_MISSING_SQL = """
+WITH m AS (SELECT avg(children) AS mc FROM hotel_bookings),
+c AS (SELECT country FROM hotel_bookings WHERE country IS NOT NULL GROUP BY country
+      ORDER BY count(*) DESC, country LIMIT 1)
+SELECT h.* REPLACE (coalesce(h.children::DOUBLE, m.mc) AS children, coalesce(h.country, c.country) AS country)
+FROM hotel_bookings h, m, c
+"""

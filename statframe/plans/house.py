@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.scalar import month_bucket, parse_timestamp
 from statframe.operators import clean, features, metrics, models, profile, sampling
+from statframe.plans.sqltext import correlation_sql, describe_sql
 from statframe.sources.tables import read_table
 
 TARGET = "price"
@@ -203,3 +204,39 @@ def load_sales_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     from statframe.sources.csv import read_csv
 
     return read_csv(spark, path, schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one per job it can state
+
+HOUSE_DESCRIBE_SQL = describe_sql("house_sales", PROFILE_COLUMNS)
+
+HOUSE_CORRELATION_MATRIX_SQL = correlation_sql("house_sales", PROFILE_COLUMNS)
+
+HOUSE_IQR_FILTER_SQL = """
+WITH f AS (
+  SELECT quantile_cont(price, 0.25) AS p1, quantile_cont(price, 0.75) AS p3,
+         quantile_cont(sqft_living, 0.25) AS s1, quantile_cont(sqft_living, 0.75) AS s3
+  FROM house_sales)
+SELECT h.* FROM house_sales h, f
+WHERE h.price BETWEEN f.p1 - 1.5 * (f.p3 - f.p1) AND f.p3 + 1.5 * (f.p3 - f.p1)
+  AND h.sqft_living BETWEEN f.s1 - 1.5 * (f.s3 - f.s1) AND f.s3 + 1.5 * (f.s3 - f.s1)
+"""
+
+HOUSE_MODEL_FRAME_SQL = """
+SELECT price, bedrooms, bathrooms, sqft_living, sqft_lot, floors, waterfront, view, condition, grade,
+       sqft_above, sqft_basement, yr_built, yr_renovated, lat, long, sqft_living15, sqft_lot15, ln(price) AS log_price
+FROM house_sales
+WHERE COLUMNS(* EXCLUDE (id, date, zipcode)) IS NOT NULL AND price > 0
+"""
+
+HOUSE_PRICE_BOX_BY_GRADE_SQL = """
+SELECT grade, count(price)::BIGINT AS n, min(price) AS min, quantile_cont(price, 0.25) AS q1,
+       quantile_cont(price, 0.5) AS median, quantile_cont(price, 0.75) AS q3, max(price) AS max
+FROM house_sales WHERE price IS NOT NULL GROUP BY grade
+"""
+
+HOUSE_SALE_DATES_SQL = """
+SELECT id, date, try_strptime(date, '%Y%m%dT%H%M%S') AS sale_ts,
+       strftime(try_strptime(date, '%Y%m%dT%H%M%S'), '%Y-%m') AS sale_month
+FROM house_sales
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statframe.functions.scalar import parse_date, row_sum
 from statframe.operators import cluster, explain, features, metrics, models, profile, sampling
 from statframe.operators.common import rank_rows
+from statframe.plans.sqltext import totals_sql
 from statframe.sources.tables import read_table
 
 KEY = "ID"
@@ -281,3 +282,62 @@ def load_customers_tsv(spark: SparkSession, path: str, schema=None) -> DataFrame
     from statframe.sources.csv import read_tsv
 
     return read_tsv(spark, path, schema)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one per job it can state
+
+MARKETING_PREVIEW_SQL = "SELECT * FROM marketing_customers ORDER BY ID LIMIT 5"
+
+MARKETING_DERIVED_FEATURES_SQL = """
+SELECT ID, (2025 - Year_Birth)::INT AS Age, (Kidhome + Teenhome)::INT AS TotalChildren,
+       (coalesce(MntWines, 0) + coalesce(MntFruits, 0) + coalesce(MntMeatProducts, 0) + coalesce(MntFishProducts, 0)
+        + coalesce(MntSweetProducts, 0) + coalesce(MntGoldProds, 0))::BIGINT AS TotalSpent,
+       try_strptime(Dt_Customer, '%d-%m-%Y')::DATE AS enrolled
+FROM marketing_customers
+"""
+
+MARKETING_INCOME_FILL_SQL = """
+WITH m AS (SELECT quantile_cont(Income, 0.5) AS med FROM marketing_customers)
+SELECT ID, coalesce(Income, m.med) AS Income FROM marketing_customers, m
+"""
+
+MARKETING_DUMMIES_SQL = """
+WITH lv AS (
+  SELECT 'Education' AS col, Education AS level FROM marketing_customers WHERE Education IS NOT NULL
+  UNION SELECT 'Marital_Status', Marital_Status FROM marketing_customers WHERE Marital_Status IS NOT NULL),
+keep AS (SELECT col, level FROM (SELECT col, level, row_number() OVER (PARTITION BY col ORDER BY level)
+                                   AS r FROM lv) WHERE r > 1)
+SELECT m.ID, k.col || '_' || k.level AS indicator,
+       (CASE WHEN (k.col = 'Education' AND m.Education = k.level)
+               OR (k.col = 'Marital_Status' AND m.Marital_Status = k.level) THEN 1 ELSE 0 END)::INT AS value
+FROM marketing_customers m, keep k
+"""
+
+MARKETING_ACCEPTANCE_TOTALS_SQL = totals_sql("marketing_customers", ACCEPTANCES)
+
+MARKETING_CLASS_WEIGHTS_SQL = """
+WITH c AS (SELECT Complain, count(*) AS rows FROM marketing_customers WHERE Complain IS NOT NULL GROUP BY Complain),
+t AS (SELECT sum(rows) AS n, count(*) AS k, max(rows) FILTER (WHERE Complain = 0) AS neg,
+             max(rows) FILTER (WHERE Complain = 1) AS pos FROM c)
+SELECT Complain, rows::BIGINT AS rows, n / (k * rows::DOUBLE) AS balanced_weight,
+       CASE WHEN Complain = 1 THEN coalesce(neg, 0) / pos::DOUBLE WHEN Complain = 0 AND pos > 0 THEN 1.0 END
+         AS pos_weight
+FROM c, t
+"""
+
+MARKETING_INCOME_HISTOGRAM_SQL = """
+WITH v AS (SELECT Income AS x FROM marketing_customers WHERE Income IS NOT NULL),
+s AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CASE WHEN s.hi = s.lo THEN 1 ELSE least(greatest(floor((x - s.lo) / ((s.hi - s.lo) / 20)), 0), 19) + 1
+             END::INT AS bin FROM v, s),
+g AS (SELECT range::INT AS bin FROM range(1, 21))
+SELECT g.bin, CASE WHEN s.hi = s.lo THEN s.lo ELSE (g.bin - 1) * ((s.hi - s.lo) / 20) + s.lo END AS lower,
+       CASE WHEN s.hi = s.lo THEN s.lo WHEN g.bin = 20 THEN s.hi ELSE g.bin * ((s.hi - s.lo) / 20) + s.lo END AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin)::BIGINT AS count
+FROM g, s
+"""
+
+MARKETING_STANDARD_SCALE_SQL = "WITH s AS (SELECT " + ", ".join(
+    f"avg({c}::DOUBLE) AS m_{c}, CASE WHEN stddev_pop({c}::DOUBLE) > 0 THEN stddev_pop({c}::DOUBLE) ELSE 1 END AS s_{c}"
+    for c in CLUSTER_COLUMNS) + " FROM marketing_customers) SELECT ID, " + ", ".join(
+    f"({c} - m_{c}) / s_{c} AS {c}" for c in CLUSTER_COLUMNS) + " FROM marketing_customers, s"

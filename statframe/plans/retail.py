@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statframe.operators import profile, stats
 from statframe.operators.common import rank_rows
 from statframe.operators.ranks import global_rank
+from statframe.plans.sqltext import missing_profile_sql
 from statframe.sources.tables import read_table
 
 RESPONSES = ["Quantity", "Price"]
@@ -189,3 +190,61 @@ def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
 def retail_country_study(spark: SparkSession, folder: str) -> DataFrame:
     """ANOVA, its assumption checks and the Kruskal-Wallis test, one row per response."""
     return run_country_study(lines(spark, folder))["summary"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), one per job it can state
+
+RETAIL_MONTHLY_QUANTITY_SQL = """
+SELECT strftime(InvoiceDate, '%Y-%m') AS month, sum(Quantity)::BIGINT AS total_quantity
+FROM retail_lines GROUP BY month
+"""
+
+RETAIL_PRODUCTS_PER_COUNTRY_SQL = """
+WITH c AS (SELECT Country, count(DISTINCT StockCode) AS products FROM retail_lines GROUP BY Country)
+SELECT Country, products::BIGINT AS products,
+       (row_number() OVER (ORDER BY products DESC, Country NULLS FIRST))::INT AS rank
+FROM c
+"""
+
+RETAIL_MISSING_PROFILE_SQL = missing_profile_sql(
+    "retail_lines", ["Invoice", "StockCode", "Description", "Country"],
+    ["Quantity", "InvoiceDate", "Price", "Customer_ID"])
+
+RETAIL_QUALITY_COUNTS_SQL = """
+WITH s AS (SELECT Invoice, StockCode, Description, Quantity, InvoiceDate, Price, Customer_ID, Country
+           FROM retail_lines)
+SELECT count(*)::BIGINT AS rows,
+       (count(*) FILTER (WHERE starts_with(Invoice, 'C')))::BIGINT AS cancelled,
+       (count(*) FILTER (WHERE Quantity < 0))::BIGINT AS negative_quantity,
+       (count(*) FILTER (WHERE Customer_ID IS NULL))::BIGINT AS missing_customer,
+       (count(*) FILTER (WHERE Price = 0))::BIGINT AS zero_price,
+       (count(*) FILTER (WHERE Description IS NULL))::BIGINT AS missing_description,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM s)))::BIGINT AS repeated
+FROM s
+"""
+
+RETAIL_PRICE_RANKS_SQL = """
+WITH c AS (SELECT Price, count(*) AS n FROM retail_lines WHERE Price IS NOT NULL GROUP BY Price),
+r AS (SELECT Price, n, sum(n) OVER (ORDER BY Price ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_rank,
+             sum(n) OVER () AS total FROM c)
+SELECT Price, n::BIGINT AS n, (last_rank - n + 1)::BIGINT AS first_rank, last_rank::BIGINT AS last_rank,
+       (2 * last_rank - n + 1) / 2.0 AS midrank, last_rank / total::DOUBLE AS ecdf
+FROM r
+"""
+
+RETAIL_GROUP_RESIDUALS_SQL = """
+WITH d AS (SELECT * FROM retail_lines WHERE Quantity IS NOT NULL AND Country IS NOT NULL),
+m AS (SELECT Country, avg(Quantity::DOUBLE) AS fitted FROM d GROUP BY Country)
+SELECT workbook, sheet, sheet_row, d.Country, Quantity, fitted, Quantity - fitted AS residual
+FROM d JOIN m USING (Country)
+"""
+
+RETAIL_QUANTITY_ZSCORE_SQL = """
+WITH s AS (SELECT avg(Quantity::DOUBLE) AS m, stddev_pop(Quantity::DOUBLE) AS sd FROM retail_lines)
+SELECT workbook, sheet, sheet_row, Quantity, CASE WHEN sd > 0 THEN (Quantity - m) / sd END AS z
+FROM retail_lines, s
+"""
+
+RETAIL_CSV_EXPORT_SQL = """
+SELECT Invoice, StockCode, Description, Quantity, InvoiceDate, Price, Customer_ID, Country FROM retail_lines
+"""
