@@ -108,3 +108,8 @@ def nan_to_null(c) -> Column:
     """Turn floating NaN into NULL so it neither sorts high nor poisons sums."""
     c = _col(c)
     return F.when(~F.isnan(c), c)
+
+
+def derive_features(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
+    """Add or replace columns from expressions (NULL inputs propagate)."""
+    return df.withColumns(dict(exprs))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from statframe.functions.scalar import parse_date, row_sum
 from statframe.operators import cluster, explain, features, metrics, models, profile, sampling
-from statframe.operators.common import rank_rows
 from statframe.plans.sqltext import totals_sql
 from statframe.sources.tables import read_table
 
@@ -93,7 +92,8 @@ def marketing_complaint_correlation(spark: SparkSession, folder: str) -> DataFra
     """Correlation of every feature (derived and indicators included) with Complain."""
     d, names = model_frame(customers(spark, folder))
     d = d.withColumn("enrolled", F.unix_date(parse_date(F.col("Dt_Customer"), "dd-MM-yyyy")))
-    return profile.target_correlation(d, LABEL, names + ["enrolled"]).select("feature", "corr", "rank")
+    # Every numeric column except the key, the label and the two constants is a feature here, birth year included.
+    return profile.target_correlation(d, LABEL, ["Year_Birth"] + names + ["enrolled"]).select("feature", "corr", "rank")
 
 
 def marketing_income_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,14 +208,7 @@ def complaint_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard(scored: dict[str, DataFrame]) -> DataFrame:
     """Accuracy, precision, recall, F1 and AUC per model, rank 1 = best F1 (ties by name)."""
-    parts = None
-    for name, s in scored.items():
-        bm = metrics.binary_metrics(s, LABEL, "prediction")
-        auc = metrics.roc_auc(s, LABEL, "probability").select("auc").scalar()
-        row = bm.select(F.lit(name).alias("model"), F.col("n").alias("n_test"), "accuracy", "precision", "recall",
-                        "f1", auc.alias("auc"))
-        parts = row if parts is None else parts.unionByName(row)
-    return rank_rows(parts, [("f1", True), ("model", False)])
+    return metrics.compare_models(scored, LABEL)
 
 
 def run_complaint_models(df: DataFrame) -> dict:
