@@ -34,6 +34,13 @@ def _count_le(v: Column, bounds: list, base: int = 0) -> Column:
     )
 
 
+def uniform_long_bounds(spark, buckets: int | None = None) -> list[int]:
+    """Evenly spaced boundaries over the 64-bit integers, for ordering by a uniform hash."""
+    b = buckets or _bucket_count(spark)
+    step = (1 << 64) // b
+    return [-(1 << 63) + i * step for i in range(1, b)]
+
+
 def bucket_bounds(df: DataFrame, col: str, buckets: int | None = None) -> list:
     """Sorted distinct approximate quantile boundaries of ``col`` (at most buckets-1)."""
     b = buckets or _bucket_count(df.sparkSession)
@@ -51,15 +58,20 @@ def cumulative_weight(
     weight: str | None = None,
     by: Sequence[str] = (),
     buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """Add ``_cum`` (inclusive running sum of ``weight`` in ``order_cols`` order
     within each ``by`` group) and ``_gtot`` (the group's total weight).
 
     Rows should be unique in (by, order_cols); ties would get an arbitrary order.
+    ``bounds`` may give the bucket boundaries on the first order column when
+    its distribution is known in advance (a uniform hash, say), which saves
+    the pass that estimates them.
     """
     by = list(by)
     w = F.col(weight) if weight else F.lit(1).cast("long")
-    bounds = bucket_bounds(df, order_cols[0], buckets)
+    if bounds is None:
+        bounds = bucket_bounds(df, order_cols[0], buckets)
     d = df.withColumn("_bkt", _count_le(F.col(order_cols[0]), bounds))
     tot = d.groupBy(*by, "_bkt").agg(F.sum(w).alias("_btot"))
     prev = Window.partitionBy(*by).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statframe.operators.ranks import cumulative_weight
+from statframe.operators.ranks import cumulative_weight, uniform_long_bounds
 
 _CHUNK = 65536
 
@@ -56,7 +56,9 @@ def hash_ranked(df: DataFrame, seed: int, by: Sequence[str] = (), cols: Sequence
     c = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     c = c.withColumn("_h1", F.xxhash64(F.lit(seed), *[F.col(x) for x in cols])).withColumn(
         "_h2", F.hash(F.lit(seed), *[F.col(x) for x in cols]))
-    r = cumulative_weight(c, ["_h1", "_h2", *cols], "_copies", list(by))
+    # The hash is uniform over the 64-bit integers, so even boundaries give even buckets
+    # without a pass over the data; the second hash breaks (vanishingly rare) ties.
+    r = cumulative_weight(c, ["_h1", "_h2"], "_copies", list(by), bounds=uniform_long_bounds(df.sparkSession))
     return r.withColumn("_first", F.col("_cum") - F.col("_copies") + 1).drop("_h1", "_h2")
 
 
@@ -73,6 +75,9 @@ def take_by_quota(df: DataFrame, quotas, seed: int = 42, label: str | None = Non
     q = _quota_expr(label, quotas)
     take = F.least(F.greatest(q - F.col("_first") + 1, F.lit(0)), F.col("_copies"))
     r = r.withColumn("_take", take).withColumn("_left", F.col("_copies") - F.col("_take"))
+    # Materialise the ranked rows once in the shared checkpoint folder: both sides and both
+    # expansion paths read it, so nested sampling steps never recompute each other's plans.
+    r = r.select(*cols, "_take", "_left").checkpoint(eager=True)
     t = replicate(r.select(*cols, F.col("_take")), "_take").withColumn(side, F.lit(taken))
     if not keep_rest:
         return t.drop(side)
@@ -150,7 +155,7 @@ def oversample(df: DataFrame, label: str, seed: int = 42) -> DataFrame:
         if need <= 0:
             continue
         cls = d.where(F.col(label) == F.lit(k))
-        ranked = hash_ranked(cls, seed)
+        ranked = hash_ranked(cls, seed).checkpoint(eager=True)
         cols = cls.columns
         # One row per rank of the class: rank -> row content.
         per_rank = ranked.select(*cols, "_first", "_copies",
