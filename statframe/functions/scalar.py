@@ -63,6 +63,18 @@ def parse_timestamp(c, fmt: str | None = None) -> Column:
     return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
 
 
+def parse_basic_timestamp(c) -> Column:
+    """ISO basic date-time text ``yyyyMMddTHHmmss`` to a timestamp without time zone.
+
+    Built from its fields, so no session time zone is involved; text that does
+    not match or names an impossible instant gives NULL.
+    """
+    pattern = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$"
+    parts = [F.regexp_extract(_col(c), pattern, i).try_cast("int") for i in range(1, 7)]
+    ok = _col(c).rlike(pattern)
+    return F.when(ok, F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(16,6)")))
+
+
 def parse_date(c, fmt: str = "dd-MM-yyyy") -> Column:
     """Text to a date in the given pattern; unparseable text gives NULL."""
     return F.try_to_date(_col(c), fmt)

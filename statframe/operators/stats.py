@@ -20,6 +20,7 @@ from statframe.functions.distributions import (
     kolmogorov_tail,
     ks_statistic_scale,
     normal_cdf,
+    normal_ppf,
 )
 from statframe.functions.scalar import significance_label
 from statframe.operators.ranks import expand_ranks, global_rank
@@ -115,8 +116,6 @@ def ks_normality(df: DataFrame, responses: Sequence[str], factor: str) -> DataFr
 
 def qq_residuals(df: DataFrame, response: str, factor: str) -> DataFrame:
     """Q-Q table of one-way residuals at positions i/(n+1) with the line mean + std * q."""
-    from statframe.functions.distributions import normal_ppf
-
     res = group_residuals(df, response, factor).select("residual")
     ranks = global_rank(res, "residual")
     pts = expand_ranks(ranks, "residual")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.scalar import month_bucket, parse_timestamp
+from statframe.functions.scalar import month_bucket, parse_basic_timestamp
 from statframe.operators import clean, features, metrics, models, profile, sampling
 from statframe.plans.sqltext import correlation_sql, describe_sql
 from statframe.sources.tables import read_table
@@ -25,7 +25,6 @@ PROFILE_COLUMNS = [
     "grade", "sqft_above", "sqft_basement", "yr_built", "yr_renovated", "zipcode", "lat", "long",
     "sqft_living15", "sqft_lot15",
 ]
-SALE_DATE_FORMAT = "yyyyMMdd'T'HHmmss"
 
 
 def sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +70,7 @@ def house_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
 def house_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sale date text parsed to a timestamp and its month."""
     d = sales(spark, folder).select("id", "date")
-    d = d.withColumn("sale_ts", parse_timestamp(F.col("date"), SALE_DATE_FORMAT))
+    d = d.withColumn("sale_ts", parse_basic_timestamp(F.col("date")))
     return d.withColumn("sale_month", month_bucket("sale_ts"))
 
 

@@ -93,7 +93,8 @@ def marketing_complaint_correlation(spark: SparkSession, folder: str) -> DataFra
     d, names = model_frame(customers(spark, folder))
     d = d.withColumn("enrolled", F.unix_date(parse_date(F.col("Dt_Customer"), "dd-MM-yyyy")))
     # Every numeric column except the key, the label and the two constants is a feature here, birth year included.
-    return profile.target_correlation(d, LABEL, ["Year_Birth"] + names + ["enrolled"]).select("feature", "corr", "rank")
+    feats = ["Year_Birth"] + names + ["enrolled"]
+    return profile.target_correlation(d, LABEL, feats).select("feature", "corr", "rank")
 
 
 def marketing_income_histogram(spark: SparkSession, folder: str) -> DataFrame:
