@@ -239,3 +239,15 @@ SELECT id, date, try_strptime(date, '%Y%m%dT%H%M%S') AS sale_ts,
        strftime(try_strptime(date, '%Y%m%dT%H%M%S'), '%Y-%m') AS sale_month
 FROM house_sales
 """
+
+HOUSE_PRICE_HISTOGRAM_SQL = """
+WITH v AS (SELECT price FROM house_sales WHERE price IS NOT NULL),
+s AS (SELECT min(price) AS lo, max(price) AS hi FROM v),
+w AS (SELECT min(m * pow(10, k)) AS width
+      FROM s, range(-6, 16) AS r(k), (VALUES (1), (2), (5)) AS f(m)
+      WHERE floor(hi / (m * pow(10, k))) - floor(lo / (m * pow(10, k))) + 1 <= 40),
+b AS (SELECT floor(price / width)::BIGINT AS idx, count(*) AS c FROM v, w GROUP BY idx),
+g AS (SELECT range AS idx FROM s, w, range(floor(lo / width)::BIGINT, floor(hi / width)::BIGINT + 1))
+SELECT g.idx * w.width AS bin_start, (g.idx + 1) * w.width AS bin_end, coalesce(b.c, 0)::BIGINT AS count
+FROM g CROSS JOIN w LEFT JOIN b ON g.idx = b.idx
+"""

@@ -335,3 +335,15 @@ MARKETING_STANDARD_SCALE_SQL = "WITH s AS (SELECT " + ", ".join(
     f"avg({c}::DOUBLE) AS m_{c}, CASE WHEN stddev_pop({c}::DOUBLE) > 0 THEN stddev_pop({c}::DOUBLE) ELSE 1 END AS s_{c}"
     for c in CLUSTER_COLUMNS) + " FROM marketing_customers) SELECT ID, " + ", ".join(
     f"({c} - m_{c}) / s_{c} AS {c}" for c in CLUSTER_COLUMNS) + " FROM marketing_customers, s"
+
+MARKETING_INCOME_DENSITY_SQL = """
+WITH v AS (SELECT Income AS x FROM marketing_customers WHERE Income IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h FROM v),
+g AS (SELECT range::INT AS point, s.lo + range * (s.hi - s.lo) / 199 AS gx FROM s, range(0, 200))
+SELECT g.point, g.gx AS x,
+       CASE WHEN s.n >= 2 AND s.h > 0 THEN sum(exp(-0.5 * pow((g.gx - v.x) / s.h, 2))) / (s.n * s.h * sqrt(2 * pi()))
+       END AS density,
+       CASE WHEN s.n >= 2 AND s.h > 0 THEN sum(exp(-0.5 * pow((g.gx - v.x) / s.h, 2))) / (s.n * s.h * sqrt(2 * pi()))
+            * s.n * (s.hi - s.lo) / 20 END AS count_scale
+FROM g, s, v GROUP BY g.point, g.gx, s.n, s.h, s.lo, s.hi
+"""

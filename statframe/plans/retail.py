@@ -248,3 +248,32 @@ FROM retail_lines, s
 RETAIL_CSV_EXPORT_SQL = """
 SELECT Invoice, StockCode, Description, Quantity, InvoiceDate, Price, Customer_ID, Country FROM retail_lines
 """
+
+
+def retail_country_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per response and country: line count, mean, sample std, min, exact quartiles and max.
+
+    The table behind per-country box plots; quantiles come from distributed
+    ranks, so a country holding most of the lines is never gathered in one task.
+    """
+    from statframe.operators.ranks import exact_quantiles
+
+    long = stats.responses_long(lines(spark, folder), RESPONSES, FACTOR)
+    moments = long.groupBy("response", FACTOR).agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"))
+    q = exact_quantiles(long, "value", [0.0, 0.25, 0.5, 0.75, 1.0], ["min", "q25", "q50", "q75", "max"],
+                        by=["response", FACTOR])
+    out = q.join(moments, ["response", FACTOR])
+    return out.select("response", FACTOR, F.col("n").cast("long").alias("n"), "mean", "std", "min", "q25", "q50",
+                      "q75", "max")
+
+
+RETAIL_COUNTRY_QUANTILES_SQL = """
+WITH l AS (SELECT 'Quantity' AS response, Country, Quantity::DOUBLE AS v FROM retail_lines
+           WHERE Quantity IS NOT NULL AND Country IS NOT NULL
+           UNION ALL
+           SELECT 'Price', Country, Price FROM retail_lines WHERE Price IS NOT NULL AND Country IS NOT NULL)
+SELECT response, Country, count(*)::BIGINT AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM l GROUP BY response, Country
+"""

@@ -25,15 +25,18 @@ CASES = {
     "house_iqr_filter": (house.house_iqr_filter, house.HOUSE_IQR_FILTER_SQL),
     "house_model_frame": (house.house_model_frame, house.HOUSE_MODEL_FRAME_SQL),
     "house_price_box_by_grade": (house.house_price_box_by_grade, house.HOUSE_PRICE_BOX_BY_GRADE_SQL),
+    "house_price_histogram": (house.house_price_histogram, house.HOUSE_PRICE_HISTOGRAM_SQL),
     "house_sale_dates": (house.house_sale_dates, house.HOUSE_SALE_DATES_SQL),
     "marketing_acceptance_totals": (marketing.marketing_acceptance_totals, marketing.MARKETING_ACCEPTANCE_TOTALS_SQL),
     "marketing_class_weights": (marketing.marketing_class_weights, marketing.MARKETING_CLASS_WEIGHTS_SQL),
     "marketing_derived_features": (marketing.marketing_derived_features, marketing.MARKETING_DERIVED_FEATURES_SQL),
     "marketing_dummies": (marketing.marketing_dummies, marketing.MARKETING_DUMMIES_SQL),
+    "marketing_income_density": (marketing.marketing_income_density, marketing.MARKETING_INCOME_DENSITY_SQL),
     "marketing_income_fill": (marketing.marketing_income_fill, marketing.MARKETING_INCOME_FILL_SQL),
     "marketing_income_histogram": (marketing.marketing_income_histogram, marketing.MARKETING_INCOME_HISTOGRAM_SQL),
     "marketing_preview": (marketing.marketing_preview, marketing.MARKETING_PREVIEW_SQL),
     "marketing_standard_scale": (marketing.marketing_standard_scale, marketing.MARKETING_STANDARD_SCALE_SQL),
+    "retail_country_quantiles": (retail.retail_country_quantiles, retail.RETAIL_COUNTRY_QUANTILES_SQL),
     "retail_csv_export": (retail.retail_csv_export, retail.RETAIL_CSV_EXPORT_SQL),
     "retail_group_residuals": (retail.retail_group_residuals, retail.RETAIL_GROUP_RESIDUALS_SQL),
     "retail_missing_profile": (retail.retail_missing_profile, retail.RETAIL_MISSING_PROFILE_SQL),
@@ -65,7 +68,8 @@ def test_job_matches_reference_sql(spark, data_dir, folder_name, name):
 
 
 @pytest.mark.parametrize("name", ["hotel_missing_profile", "hotel_lead_time_boxes", "house_describe",
-                                  "retail_quality_counts", "retail_price_ranks", "marketing_income_fill"])
+                                  "retail_quality_counts", "retail_price_ranks", "marketing_income_fill",
+                                  "retail_country_quantiles", "house_price_histogram"])
 def test_odd_tables(spark, data_dir, name):
     """The odd copy has nulls, repeated rows and repeated keys."""
     folder = os.path.join(data_dir, "odd")
