@@ -347,3 +347,23 @@ SELECT g.point, g.gx AS x,
             * s.n * (s.hi - s.lo) / 20 END AS count_scale
 FROM g, s, v GROUP BY g.point, g.gx, s.n, s.h, s.lo, s.hi
 """
+
+MARKETING_SPEND_SCATTER_BINS_SQL = """
+WITH d AS (SELECT Income AS x, coalesce(MntWines, 0) + coalesce(MntFruits, 0) + coalesce(MntMeatProducts, 0)
+                  + coalesce(MntFishProducts, 0) + coalesce(MntSweetProducts, 0) + coalesce(MntGoldProds, 0) AS y,
+                  Complain
+           FROM marketing_customers WHERE Income IS NOT NULL),
+s AS (SELECT min(x)::DOUBLE AS xlo, max(x)::DOUBLE AS xhi, min(y)::DOUBLE AS ylo, max(y)::DOUBLE AS yhi FROM d),
+r AS (SELECT d.*, s.*, (s.xhi - s.xlo) / 50 AS xw, (s.yhi - s.ylo) / 50 AS yw,
+             least(greatest(floor((x - s.xlo) / ((s.xhi - s.xlo) / 50)), 0), 49)::INT AS xi0,
+             least(greatest(floor((y - s.ylo) / ((s.yhi - s.ylo) / 50)), 0), 49)::INT AS yi0
+      FROM d, s),
+a AS (SELECT *, CASE WHEN x < xi0 * xw + xlo THEN xi0 - 1 ELSE xi0 END AS xi1,
+                CASE WHEN y < yi0 * yw + ylo THEN yi0 - 1 ELSE yi0 END AS yi1 FROM r),
+b AS (SELECT CASE WHEN xhi = xlo THEN 1
+                  WHEN x >= (xi1 + 1) * xw + xlo AND xi1 <> 49 THEN xi1 + 2 ELSE xi1 + 1 END AS x_bin,
+             CASE WHEN yhi = ylo THEN 1
+                  WHEN y >= (yi1 + 1) * yw + ylo AND yi1 <> 49 THEN yi1 + 2 ELSE yi1 + 1 END AS y_bin,
+             Complain FROM a)
+SELECT x_bin::INT AS x_bin, y_bin::INT AS y_bin, Complain, count(*)::BIGINT AS count FROM b GROUP BY ALL
+"""

@@ -35,6 +35,8 @@ CASES = {
     "marketing_income_fill": (marketing.marketing_income_fill, marketing.MARKETING_INCOME_FILL_SQL),
     "marketing_income_histogram": (marketing.marketing_income_histogram, marketing.MARKETING_INCOME_HISTOGRAM_SQL),
     "marketing_preview": (marketing.marketing_preview, marketing.MARKETING_PREVIEW_SQL),
+    "marketing_spend_scatter_bins": (marketing.marketing_spend_scatter_bins,
+                                     marketing.MARKETING_SPEND_SCATTER_BINS_SQL),
     "marketing_standard_scale": (marketing.marketing_standard_scale, marketing.MARKETING_STANDARD_SCALE_SQL),
     "retail_country_quantiles": (retail.retail_country_quantiles, retail.RETAIL_COUNTRY_QUANTILES_SQL),
     "retail_csv_export": (retail.retail_csv_export, retail.RETAIL_CSV_EXPORT_SQL),
