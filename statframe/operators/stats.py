@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import (
@@ -27,22 +27,22 @@ from statframe.operators.ranks import expand_ranks, global_rank
 
 
 def responses_long(df: DataFrame, responses: Sequence[str], factor: str, keep: Sequence[str] = ()) -> DataFrame:
-    """(response, factor, value, *keep) rows with non-null value and factor."""
-    parts = None
-    for r in responses:
-        p = df.select(F.lit(r).alias("response"), F.col(factor), F.col(r).cast("double").alias("value"), *keep)
-        parts = p if parts is None else parts.unionByName(p)
-    return parts.where(F.col("value").isNotNull() & F.col(factor).isNotNull())
+    """(response, factor, value, *keep) rows with non-null value and factor, from a single scan."""
+    pairs = F.array(*[F.struct(F.lit(r).alias("response"), F.col(r).cast("double").alias("value"))
+                      for r in responses])
+    d = df.where(F.col(factor).isNotNull()).select(*keep, F.col(factor), F.inline(pairs))
+    return d.select("response", factor, "value", *keep).where(F.col("value").isNotNull())
 
 
 def _group_moments(long: DataFrame, factor: str, value: str = "value") -> DataFrame:
     grp = long.groupBy("response", factor).agg(
         F.count(F.lit(1)).alias("n_g"), F.avg(value).alias("m_g"), F.var_pop(value).alias("v_g"))
-    tot = grp.groupBy("response").agg(
-        F.sum("n_g").alias("n"), F.count(F.lit(1)).alias("k"),
-        (F.sum(F.col("n_g") * F.col("m_g")) / F.sum("n_g")).alias("m"))
-    j = grp.join(tot, "response")
-    return j.groupBy("response").agg(
+    # The grouped table has one row per (response, group); a window per response over it
+    # brings the overall mean to every group without a second scan or a join.
+    per = Window.partitionBy("response")
+    grp = grp.withColumn("n", F.sum("n_g").over(per)).withColumn("k", F.count(F.lit(1)).over(per)).withColumn(
+        "m", F.sum(F.col("n_g") * F.col("m_g")).over(per) / F.col("n"))
+    return grp.groupBy("response").agg(
         F.first("n").alias("n"), F.first("k").alias("k"),
         F.sum(F.col("n_g") * F.pow(F.col("m_g") - F.col("m"), 2)).alias("ss_between"),
         F.sum(F.col("n_g") * F.col("v_g")).alias("ss_within"),
