@@ -239,13 +239,14 @@ def _newton_terms(df: DataFrame, label: str, features_col: str, beta: np.ndarray
 
 
 def fit_logistic(train: DataFrame, label: str, features_col: str = "features", C: float = 1.0,
-                 max_iter: int = 1000, newton_steps: int = 8) -> LogisticFit:
+                 max_iter: int = 10, newton_steps: int = 20) -> LogisticFit:
     """Binary logistic regression minimising C * sum log loss + ||w||^2 / 2 (intercept free).
 
     MLlib's L-BFGS (mean log loss + regParam ||w||^2 / 2 with regParam = 1/(C n)
-    and ``standardization=False`` has the same optimum) gets close; a few
-    Newton steps on exact gradient and Hessian sums then settle the unique
-    optimum to machine precision.
+    and ``standardization=False`` has the same optimum) gets close in at most
+    ``max_iter`` iterations; Newton steps on exact gradient and Hessian sums,
+    which converge quadratically from there, then settle the unique optimum to
+    machine precision.
     """
     d = train.where(F.col(label).isNotNull()).withColumn(label, F.col(label).cast("double")).cache()
     n = d.count()
