@@ -46,12 +46,14 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "column", value:
 
 
 def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "rank",
-              by: Sequence[str] = ()) -> DataFrame:
+              by: Sequence[str] = (), small: bool = False) -> DataFrame:
     """Add a 1-based rank following ``order`` = [(column, descending), ...].
 
     Distributed: no single-partition window, whatever the table size.  The
     order columns must identify rows uniquely (ties get an arbitrary order).
     Numeric columns sort descending by negation; text columns only ascending.
+    ``small`` marks a table bounded by columns, features or models: it is
+    ranked as one bucket, skipping the pass that estimates bucket boundaries.
     """
     keys = []
     tmp = df
@@ -66,7 +68,7 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "ran
     first = keys[0]
     if isinstance(tmp.schema[first].dataType, NumericType):
         tmp = tmp.withColumn(first, F.coalesce(F.col(first).cast("double"), F.lit(float("inf"))))
-    r = cumulative_weight(tmp, keys, None, by)
+    r = cumulative_weight(tmp, keys, None, by, bounds=[] if small else None)
     return r.withColumn(name, F.col("_cum").cast("int")).drop("_cum", "_gtot", *keys)
 
 

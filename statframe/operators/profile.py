@@ -85,7 +85,7 @@ def missing_profile(df: DataFrame, cols: Sequence[str] | None = None,
         F.col("missing").cast("long").alias("missing"),
         round_half_even(100.0 * F.col("missing") / F.col("_rows"), 2).alias("missing_pct"),
     )
-    return rank_rows(long, [("missing", True), ("column", False)]).select("column", "missing", "missing_pct", "rank")
+    return rank_rows(long, [("missing", True), ("column", False)], small=True).select("column", "missing", "missing_pct", "rank")
 
 
 def value_counts(df: DataFrame, col: str, digits: int | None = None) -> DataFrame:
@@ -205,7 +205,7 @@ def target_correlation(df: DataFrame, target: str, features: Sequence[str]) -> D
     exprs = [F.struct(F.lit(f).alias("feature"), _pair_corr(F.col(f).cast("double"), t).alias("corr"))
              for f in features]
     long = df.agg(F.array(*exprs).alias("a")).select(F.explode("a").alias("p")).select("p.*")
-    return rank_rows(long, [("corr", True), ("feature", False)])
+    return rank_rows(long, [("corr", True), ("feature", False)], small=True)
 
 
 def _minmax(df: DataFrame, col: str):
