@@ -327,22 +327,24 @@ def box_minmax(df: DataFrame, value: str, by: str) -> DataFrame:
     return q.select(by, F.col("n").cast("long").alias("n"), "min", "q1", "median", "q3", "max")
 
 
-def box_tukey(df: DataFrame, value: str, by: str, k: float = 1.5) -> DataFrame:
-    """Tukey boxes per group: quartiles, whiskers at the furthest data points
-    within k IQR of the quartiles, and the number of points beyond them."""
-    d = df.select(by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    q = exact_quantiles(d, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=[by])
-    j = join_null_safe(d, q.select(by, "q1", "q3"), [by])
+def box_tukey(df: DataFrame, value: str, by, k: float = 1.5) -> DataFrame:
+    """Tukey boxes per group (``by`` is a column name or a list of them): quartiles,
+    whiskers at the furthest data points within k IQR of the quartiles, and the
+    number of points beyond them."""
+    keys = [by] if isinstance(by, str) else list(by)
+    d = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    q = exact_quantiles(d, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=keys)
+    j = join_null_safe(d, q.select(*keys, "q1", "q3"), keys)
     iqr = F.col("q3") - F.col("q1")
     lo_f, hi_f = F.col("q1") - k * iqr, F.col("q3") + k * iqr
     inside = (F.col("_v") >= lo_f) & (F.col("_v") <= hi_f)
-    w = j.groupBy(by).agg(
+    w = j.groupBy(*keys).agg(
         F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
         F.count_if(~inside).cast("long").alias("outliers"),
     )
-    out = join_null_safe(q, w, [by])
-    return out.select(by, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
+    out = join_null_safe(q, w, keys)
+    return out.select(*keys, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
                       "lower_whisker", "upper_whisker", "outliers")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.scalar import parse_date, row_sum
 from statframe.operators import cluster, explain, features, metrics, models, profile, sampling
-from statframe.plans.sqltext import totals_sql
+from statframe.plans.sqltext import correlation_sql, totals_sql
 from statframe.sources.tables import read_table
 
 KEY = "ID"
@@ -367,3 +367,77 @@ b AS (SELECT CASE WHEN xhi = xlo THEN 1
              Complain FROM a)
 SELECT x_bin::INT AS x_bin, y_bin::INT AS y_bin, Complain, count(*)::BIGINT AS count FROM b GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- distribution tables of the profile step
+
+PRODUCT_COLUMNS = SPEND + ["TotalSpent"]
+CHANNEL_COLUMNS = ["NumWebPurchases", "NumCatalogPurchases", "NumStorePurchases", "NumWebVisitsMonth"]
+COMPLAINT_BOX_COLUMNS = ["Income", "Age", "TotalSpent", "TotalChildren", "Recency", "NumWebVisitsMonth"]
+
+
+def marketing_spend_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tukey box statistics of each product spend column and of total spend, side by side."""
+    from statframe.operators.common import long_values
+
+    long = long_values(derive(customers(spark, folder)), PRODUCT_COLUMNS)
+    return profile.box_tukey(long, "value", "column")
+
+
+def marketing_channel_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation between the purchase-channel columns, long form."""
+    return profile.correlation_matrix(customers(spark, folder), CHANNEL_COLUMNS)
+
+
+def marketing_complaint_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tukey boxes of income (median-filled), age, spend, children, recency and web visits
+    for complaining and other customers."""
+    d = derive(features.impute_median(customers(spark, folder), ["Income"]))
+    return profile.box_tukey(_long_with(d, COMPLAINT_BOX_COLUMNS, [LABEL]), "value", ["column", LABEL])
+
+
+def marketing_age_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer counts in 20 equal-width age bins (age = 2025 - birth year)."""
+    return profile.histogram(derive(customers(spark, folder)), "Age", 20)
+
+
+def _long_with(df: DataFrame, cols, keep) -> DataFrame:
+    d = df.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols])
+    return d.unpivot(list(keep), list(cols), "column", "value")
+
+
+def _tukey_sql(long_sql: str, keys: str) -> str:
+    """Tukey box statistics over a (keys..., v) relation."""
+    join = " AND ".join(f"q.{k.strip()} IS NOT DISTINCT FROM l.{k.strip()}" for k in keys.split(","))
+    qk = ", ".join(f"q.{k.strip()}" for k in keys.split(","))
+    return (f"WITH l AS ({long_sql}), q AS (SELECT {keys}, count(*) AS n, quantile_cont(v, 0.25) AS q1, "
+            f"quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3 FROM l WHERE v IS NOT NULL GROUP BY {keys}) "
+            f"SELECT {qk}, q.n::BIGINT AS n, q.q1, q.median, q.q3, "
+            "min(l.v) FILTER (WHERE l.v >= q.q1 - 1.5 * (q.q3 - q.q1) AND l.v <= q.q3 + 1.5 * (q.q3 - q.q1)) "
+            "AS lower_whisker, "
+            "max(l.v) FILTER (WHERE l.v >= q.q1 - 1.5 * (q.q3 - q.q1) AND l.v <= q.q3 + 1.5 * (q.q3 - q.q1)) "
+            "AS upper_whisker, "
+            "(count(*) FILTER (WHERE l.v < q.q1 - 1.5 * (q.q3 - q.q1) OR l.v > q.q3 + 1.5 * (q.q3 - q.q1)))::BIGINT "
+            f"AS outliers FROM q JOIN l ON {join} WHERE l.v IS NOT NULL GROUP BY {qk}, q.n, q.q1, q.median, q.q3")
+
+
+_TOTAL_SPENT = ("(coalesce(MntWines, 0) + coalesce(MntFruits, 0) + coalesce(MntMeatProducts, 0) "
+                "+ coalesce(MntFishProducts, 0) + coalesce(MntSweetProducts, 0) + coalesce(MntGoldProds, 0))")
+
+MARKETING_SPEND_BOXES_SQL = _tukey_sql(" UNION ALL ".join(
+    [f"SELECT '{c}' AS \"column\", {c}::DOUBLE AS v FROM marketing_customers" for c in SPEND]
+    + [f"SELECT 'TotalSpent', {_TOTAL_SPENT}::DOUBLE FROM marketing_customers"]), '"column"')
+
+MARKETING_COMPLAINT_BOXES_SQL = _tukey_sql(
+    "WITH m AS (SELECT quantile_cont(Income, 0.5) AS med FROM marketing_customers), "
+    "d AS (SELECT Complain, coalesce(Income, m.med) AS Income, 2025 - Year_Birth AS Age, "
+    f"{_TOTAL_SPENT} AS TotalSpent, Kidhome + Teenhome AS TotalChildren, Recency, NumWebVisitsMonth "
+    "FROM marketing_customers, m) "
+    + " UNION ALL ".join(f"SELECT '{c}' AS \"column\", Complain, {c}::DOUBLE AS v FROM d"
+                         for c in COMPLAINT_BOX_COLUMNS), '"column", Complain')
+
+MARKETING_CHANNEL_CORRELATION_SQL = correlation_sql("marketing_customers", CHANNEL_COLUMNS)
+
+MARKETING_AGE_HISTOGRAM_SQL = MARKETING_INCOME_HISTOGRAM_SQL.replace(
+    "SELECT Income AS x FROM marketing_customers WHERE Income IS NOT NULL",
+    "SELECT (2025 - Year_Birth)::DOUBLE AS x FROM marketing_customers WHERE Year_Birth IS NOT NULL")

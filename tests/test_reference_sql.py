@@ -28,6 +28,10 @@ CASES = {
     "house_price_histogram": (house.house_price_histogram, house.HOUSE_PRICE_HISTOGRAM_SQL),
     "house_sale_dates": (house.house_sale_dates, house.HOUSE_SALE_DATES_SQL),
     "marketing_acceptance_totals": (marketing.marketing_acceptance_totals, marketing.MARKETING_ACCEPTANCE_TOTALS_SQL),
+    "marketing_age_histogram": (marketing.marketing_age_histogram, marketing.MARKETING_AGE_HISTOGRAM_SQL),
+    "marketing_channel_correlation": (marketing.marketing_channel_correlation,
+                                      marketing.MARKETING_CHANNEL_CORRELATION_SQL),
+    "marketing_complaint_boxes": (marketing.marketing_complaint_boxes, marketing.MARKETING_COMPLAINT_BOXES_SQL),
     "marketing_class_weights": (marketing.marketing_class_weights, marketing.MARKETING_CLASS_WEIGHTS_SQL),
     "marketing_derived_features": (marketing.marketing_derived_features, marketing.MARKETING_DERIVED_FEATURES_SQL),
     "marketing_dummies": (marketing.marketing_dummies, marketing.MARKETING_DUMMIES_SQL),
@@ -35,6 +39,7 @@ CASES = {
     "marketing_income_fill": (marketing.marketing_income_fill, marketing.MARKETING_INCOME_FILL_SQL),
     "marketing_income_histogram": (marketing.marketing_income_histogram, marketing.MARKETING_INCOME_HISTOGRAM_SQL),
     "marketing_preview": (marketing.marketing_preview, marketing.MARKETING_PREVIEW_SQL),
+    "marketing_spend_boxes": (marketing.marketing_spend_boxes, marketing.MARKETING_SPEND_BOXES_SQL),
     "marketing_spend_scatter_bins": (marketing.marketing_spend_scatter_bins,
                                      marketing.MARKETING_SPEND_SCATTER_BINS_SQL),
     "marketing_standard_scale": (marketing.marketing_standard_scale, marketing.MARKETING_STANDARD_SCALE_SQL),
