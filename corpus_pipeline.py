@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.llm import decontamination, near_duplicates, secrets, sequence_slots, toxicity
-from statframe.llm.stages import kept, without_keys
+from statframe.llm.stages import kept, only_keys, without_keys
 from statframe.llm.tokens import vocabulary_path
 from statframe.sources.tables import read_table
 
@@ -27,10 +27,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = kept(groups.where("not kept").select("doc_id").distinct(), "copies")
-    return without_keys(docs.where("doc_id is null"), copies, "doc_id").unionByName(
-        without_keys(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), copies, "doc_id"))
+    groups = kept(near_duplicates.near_duplicate_groups(docs), "groups")
+    copies = groups.where("not kept").select("doc_id").distinct()
+    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = without_keys(docs, copies.union(repeated), "doc_id")
+    return once.unionByName(only_keys(docs, repeated, "doc_id").dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
