@@ -175,7 +175,8 @@ def repeated_spans(docs: DataFrame, span: int = SPAN_WORDS) -> DataFrame:
         _passage_words, "anchor long, row long, start int, n long, kinds long, words binary"), "words")
     in_shards = (words.where(F.col("kinds") <= SHARD_PASSAGES).repartition("anchor").sortWithinPartitions("anchor")
                  .mapInArrow(lambda it: _match_shards(it, span), "row long, start int, size int"))
-    windows = words.where(F.col("kinds") > SHARD_PASSAGES).mapInArrow(lambda it: _windows(it, span), "window long, row long, start int")
+    windows = kept(words.where(F.col("kinds") > SHARD_PASSAGES).mapInArrow(
+        lambda it: _windows(it, span), "window long, row long, start int"), "windows")
     common = windows.groupBy("window").count().where("count > 1").select("window")
     one_by_one = windows.join(common, "window").select("row", "start", F.lit(span).alias("size"))
     return copied.union(in_shards).union(one_by_one)
