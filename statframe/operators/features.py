@@ -31,8 +31,8 @@ def levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) ->
     ``max_levels`` levels is refused: it is not a category."""
     if not cols:
         return {}
-    sizes = df.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    wide = [c for c in cols if sizes[c] > 2 * max_levels]
+    sizes = df.agg(*[F.count_distinct(c).alias(c) for c in cols]).first()
+    wide = [c for c in cols if sizes[c] > max_levels]
     if wide:
         raise ValueError(f"columns {wide} have too many levels to encode as indicators")
     row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()

@@ -24,6 +24,7 @@ from statframe.functions.distributions import (
 )
 from statframe.functions.scalar import significance_label
 from statframe.operators.ranks import expand_ranks, global_rank
+from statframe.sources.scratch import written
 
 
 def responses_long(df: DataFrame, responses: Sequence[str], factor: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -147,7 +148,7 @@ def breusch_pagan(df: DataFrame, responses: Sequence[str], factor: str) -> DataF
 def anova_assumptions(df: DataFrame, responses: Sequence[str], factor: str, alpha: float = 0.05) -> DataFrame:
     """Normality (KS) and equal variance (Breusch-Pagan F) per response, with the
     recommended test: Kruskal-Wallis when either check fails, else ANOVA."""
-    res = residuals_long(df, responses, factor).cache()
+    res = written(residuals_long(df, responses, factor), "residuals")
     ks = _ks_from_residuals(res).select("response", F.col("p").alias("ks_p"))
     bp = _bp_from_residuals(res, factor).select("response", F.col("p_f").alias("bp_p"))
     j = ks.join(bp, "response", "full")
@@ -209,6 +210,8 @@ def vif(df: DataFrame, cols: Sequence[str], threshold: float = 10.0, centered: b
 
 def _vif_from_gram(g: np.ndarray) -> np.ndarray:
     p = g.shape[0]
+    size = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))
+    g = g / np.outer(size, size)  # units do not matter for dependence, but they do for the tolerance
     w, v = np.linalg.eigh(g)
     tol = max(w.max(), 0.0) * p * 1e-12 if p else 0.0
     null = v[:, w <= tol]

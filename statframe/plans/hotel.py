@@ -16,6 +16,7 @@ from statframe.functions.scalar import booking_dates, month_number, recode
 from statframe.operators import clean, features, metrics, models, profile, sampling, stats
 from statframe.operators.common import rank_rows
 from statframe.plans.sqltext import missing_profile_sql
+from statframe.sources.scratch import write_tables, written
 from statframe.sources.tables import read_table
 
 LABEL = "is_canceled"
@@ -121,7 +122,7 @@ def hotel_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_coefficients(train: DataFrame, C: float = 1.0) -> DataFrame:
     """Prepare features on ``train``, fit the penalised logistic model, return (feature, coefficient)."""
-    train = train.cache()
+    train = written(train, "train")
     pre = features.fit_preprocessor(train, NUMERIC, CATEGORICAL)
     x = pre.transform(train.where(F.col(LABEL).isNotNull()), keep=[LABEL])
     m = models.fit_logistic(x, LABEL, C=C)
@@ -187,7 +188,7 @@ def run_cancellation_study(raw: DataFrame, seed: int = 42, test_size: float = 0.
     test set.
     """
     spark = raw.sparkSession
-    d = clean.drop_duplicates(raw).cache()
+    d = written(clean.drop_duplicates(raw), "bookings")
     out = {
         "missing_profile": profile.missing_profile(d),
         "cancellation_share": profile.value_counts(d.select(recode(LABEL, STATUS_LABELS).alias("status")),
@@ -228,7 +229,7 @@ def run_cancellation_study(raw: DataFrame, seed: int = 42, test_size: float = 0.
 
 def hotel_cancellation_study(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts, cancellation rate and held-out metrics of the cancellation model."""
-    return run_cancellation_study(bookings(spark, folder))["summary"]
+    return write_tables(run_cancellation_study(bookings(spark, folder)), "cancellation-study")["summary"]
 
 
 

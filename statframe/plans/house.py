@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statframe.functions.scalar import month_bucket, parse_basic_timestamp
 from statframe.operators import clean, features, metrics, models, profile, sampling
 from statframe.plans.sqltext import correlation_sql, describe_sql
+from statframe.sources.scratch import write_tables, written
 from statframe.sources.tables import read_table
 
 TARGET = "price"
@@ -144,7 +145,7 @@ def run_price_study(df: DataFrame, seed: int = 42, test_size: float = 0.2) -> di
         "price_box_by_grade": profile.box_minmax(df, TARGET, "grade"),
     }
     used = _complete(df.select(TARGET, *FEATURES))
-    split = sampling.train_test_split(used, test_size, seed).cache()
+    split = written(sampling.train_test_split(used, test_size, seed), "split")
     n_all = split.count()
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     rows = []
@@ -182,7 +183,7 @@ def run_price_study(df: DataFrame, seed: int = 42, test_size: float = 0.2) -> di
 
 def house_price_study(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out R^2, MAE and RMSE of OLS, log OLS and lasso on one seeded split."""
-    return run_price_study(sales(spark, folder))["models"]
+    return write_tables(run_price_study(sales(spark, folder)), "price-study")["models"]
 
 
 def regression_report(predictions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from statframe.functions.scalar import parse_date, row_sum
 from statframe.operators import cluster, explain, features, metrics, models, profile, sampling
 from statframe.plans.sqltext import correlation_sql, totals_sql
+from statframe.sources.scratch import write_tables
 from statframe.sources.tables import read_table
 
 KEY = "ID"
@@ -268,7 +269,7 @@ def run_customer_study(df: DataFrame) -> dict[str, DataFrame]:
 
 def customer_complaint_study(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out metrics of the three complaint models, best F1 first."""
-    return run_customer_study(customers(spark, folder))["summary"]
+    return write_tables(run_customer_study(customers(spark, folder)), "customer-study")["summary"]
 
 
 def load_customers_tsv(spark: SparkSession, path: str, schema=None) -> DataFrame:

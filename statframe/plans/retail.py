@@ -15,6 +15,7 @@ from statframe.operators import profile, stats
 from statframe.operators.common import rank_rows
 from statframe.operators.ranks import global_rank
 from statframe.plans.sqltext import missing_profile_sql
+from statframe.sources.scratch import write_tables, written
 from statframe.sources.tables import read_table
 
 RESPONSES = ["Quantity", "Price"]
@@ -161,7 +162,7 @@ def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
     """All tables of the country comparison; ``summary`` holds one row per response."""
     from statframe.functions.distributions import f_upper_tail, kolmogorov_tail, ks_statistic_scale
 
-    d = df.cache()
+    d = df
     out = {
         "missing_profile": profile.missing_profile(d.select(*SOURCE_COLUMNS)),
         "describe": profile.describe(d, RESPONSES),
@@ -170,7 +171,7 @@ def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
         "price_qq": profile.qq_normal(d, "Price"),
     }
     anova = stats.anova_oneway(d, RESPONSES, FACTOR)
-    res = stats.residuals_long(d, RESPONSES, FACTOR).cache()
+    res = written(stats.residuals_long(d, RESPONSES, FACTOR), "residuals")
     ks = stats._ks_from_residuals(res)
     bp = stats._bp_from_residuals(res, FACTOR)
     kw = stats.kruskal_wallis(d, RESPONSES, FACTOR)
@@ -189,7 +190,7 @@ def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
 
 def retail_country_study(spark: SparkSession, folder: str) -> DataFrame:
     """ANOVA, its assumption checks and the Kruskal-Wallis test, one row per response."""
-    return run_country_study(lines(spark, folder))["summary"]
+    return write_tables(run_country_study(lines(spark, folder)), "country-study")["summary"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), one per job it can state

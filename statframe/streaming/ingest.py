@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from statframe.functions.scalar import month_bucket
@@ -26,9 +27,21 @@ def export_stream(spark: SparkSession, landing: str, schema: StructType, files_p
     """Parquet exports under ``landing`` as a stream, a few files per micro-batch.
 
     ``landing`` may be a glob such as ``folder/*`` when each export arrives as
-    its own sub-folder of part files.
+    its own sub-folder of part files.  No file is too old: one that arrives late
+    is read even if its time lies long before those already taken.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d").parquet(landing))
+
+
+def _finish(query: StreamingQuery, timeout_s: float | None) -> None:
+    """Wait until the files present are drained; stop the query and fail if that takes too long."""
+    ended = query.awaitTermination(timeout_s)
+    if query.exception() is not None:
+        raise query.exception()
+    if ended is False:
+        query.stop()
+        raise TimeoutError(f"the stream was not drained within {timeout_s} s; run it again to go on")
 
 
 def ingest_exports(spark: SparkSession, landing: str, target: str, checkpoint: str, schema: StructType,
@@ -39,9 +52,7 @@ def ingest_exports(spark: SparkSession, landing: str, target: str, checkpoint: s
     """
     q = (export_stream(spark, landing, schema, files_per_batch).writeStream.format("parquet")
          .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start(target))
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
+    _finish(q, timeout_s)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
@@ -62,9 +73,7 @@ def monthly_totals_stream(spark: SparkSession, landing: str, target: str, checkp
 
     q = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(write_batch).trigger(availableNow=True).start())
-    q.awaitTermination(timeout_s)
-    if q.exception() is not None:
-        raise q.exception()
+    _finish(q, timeout_s)
 
 
 def read_monthly_totals(spark: SparkSession, target: str) -> DataFrame:
