@@ -54,9 +54,10 @@ def hash_ranked(df: DataFrame, seed: int, by: Sequence[str] = (), cols: Sequence
     """Distinct rows with ``_copies`` and their rank range [_first, _cum] in seeded-hash order per group."""
     cols = list(cols if cols is not None else df.columns)
     c = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    # Hashes skip nulls, so each column's null flag is hashed too: (null, 1) and (1, null) must not tie.
-    content = [F.lit(seed), *[F.col(x) for x in cols], *[F.col(x).isNull() for x in cols]]
-    c = c.withColumn("_h1", F.xxhash64(*content)).withColumn("_h2", F.hash(*content))
+    # Hashes skip nulls, so the places of the nulls are hashed too: (null, 1) and (1, null) must not tie.
+    # They are read from one packed text; a null test for each column would make the optimizer's constraints explode.
+    places = F.to_csv(F.struct(*[F.col(x).alias(f"c{i}") for i, x in enumerate(cols)]), {"nullValue": "\\N"})
+    c = c.withColumn("_h1", F.xxhash64(F.lit(seed), places)).withColumn("_h2", F.hash(F.lit(seed), places))
     # The hash is uniform over the 64-bit integers, so even boundaries give even buckets
     # without a pass over the data; the second hash breaks (vanishingly rare) ties.
     r = cumulative_weight(c, ["_h1", "_h2"], "_copies", list(by), bounds=uniform_long_bounds(df.sparkSession))
