@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from statframe.operators.ranks import cumulative_weight
+from statframe.sources.scratch import written
+
+BROADCAST_GROUPS = 100_000
+_SALTS = 64
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -38,6 +42,23 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def attach_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str],
+                        broadcast_groups: int = BROADCAST_GROUPS) -> DataFrame:
+    """Bring the columns of ``groups`` (one row per ``keys``) to all ``rows`` of the group; NULL keys match.
+
+    The group table is written once and counted.  With at most
+    ``broadcast_groups`` rows it is broadcast, so the rows stay where they
+    are; beyond that the join is salted, so the rows of a hot group spread
+    over many tasks.
+    """
+    groups = written(groups, "groups")
+    if groups.count() <= broadcast_groups:
+        return join_null_safe(rows, F.broadcast(groups), keys)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)).cast("int"))
+    copies = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
 def long_values(df: DataFrame, cols: Sequence[str], name: str = "column", value: str = "value",
                 dtype: str = "double") -> DataFrame:
     """Unpivot ``cols`` into (name, value) rows, casting values to one type."""

@@ -7,6 +7,7 @@ statistics gathered in one grouped aggregate, so 500 fits cost one scan.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -130,6 +131,8 @@ def _lasso_gram(m: dict, alpha: float, w0=None, tol: float = 1e-12, max_sweeps:
             w[j] = new
         if delta <= tol * max(1.0, np.sqrt(max(m["syy"] - n * yb * yb, 0.0))):
             break
+    else:
+        warnings.warn(f"lasso at alpha {alpha} had not settled after {max_sweeps} sweeps", RuntimeWarning, stacklevel=2)
     b = yb - xb @ w
     return w, b
 
@@ -265,6 +268,9 @@ def fit_logistic(train: DataFrame, label: str, features_col: str = "features", C
         beta = beta - step
         if np.max(np.abs(step)) <= 1e-12 * max(1.0, float(np.max(np.abs(beta)))):
             break
+    else:
+        warnings.warn(f"logistic regression still moved after {newton_steps} Newton steps; largest gradient {gnorm:g}",
+                      RuntimeWarning, stacklevel=2)
     d.unpersist()
     return LogisticFit(beta[1:], float(beta[0]), m.summary.totalIterations, gnorm)
 

@@ -15,8 +15,16 @@ from pyspark.sql import functions as F
 
 from statframe.functions.distributions import normal_ppf
 from statframe.functions.scalar import MISSING_TOKENS, month_bucket, round_half_even
-from statframe.operators.common import join_null_safe, long_values, numeric_columns, rank_rows, scalar
-from statframe.operators.ranks import exact_quantiles, expand_ranks, global_rank
+from statframe.operators.common import (
+    attach_group_values,
+    join_null_safe,
+    long_values,
+    numeric_columns,
+    rank_rows,
+    scalar,
+)
+from statframe.operators.ranks import exact_quantiles, expand_ranks, global_rank, ranked_quantiles
+from statframe.sources.scratch import written
 
 
 
@@ -333,15 +341,17 @@ def box_tukey(df: DataFrame, value: str, by, k: float = 1.5) -> DataFrame:
     number of points beyond them."""
     keys = [by] if isinstance(by, str) else list(by)
     d = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    q = exact_quantiles(d, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=keys)
-    j = join_null_safe(d, q.select(*keys, "q1", "q3"), keys)
+    # Everything follows from the distinct values with their counts; the rows are read once.
+    ranks = written(global_rank(d, "_v", keys), "ranks")
+    q = ranked_quantiles(ranks, "_v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], by=keys)
+    j = attach_group_values(ranks.select(*keys, "_v", F.col("n").alias("_times")), q.select(*keys, "q1", "q3"), keys)
     iqr = F.col("q3") - F.col("q1")
     lo_f, hi_f = F.col("q1") - k * iqr, F.col("q3") + k * iqr
     inside = (F.col("_v") >= lo_f) & (F.col("_v") <= hi_f)
     w = j.groupBy(*keys).agg(
         F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
-        F.count_if(~inside).cast("long").alias("outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("_times"))).cast("long").alias("outliers"),
     )
     out = join_null_safe(q, w, keys)
     return out.select(*keys, F.col("n").cast("long").alias("n"), "q1", "median", "q3",
@@ -353,17 +363,17 @@ def qq_normal(df: DataFrame, col: str) -> DataFrame:
 
     Rows: i (1..N), theoretical quantile, ordered value, slope, intercept.
     """
-    ranks = global_rank(df.select(F.col(col).cast("double").alias("v")), "v")
+    ranks = written(global_rank(df.select(F.col(col).cast("double").alias("v")), "v"), "ranks")
     pts = expand_ranks(ranks, "v")
     n = scalar(ranks.agg(F.sum("n")))
     last = F.pow(F.lit(0.5), 1.0 / n)
     m = (F.when(F.col("i") == n, last).when(F.col("i") == 1, 1.0 - last)
          .otherwise((F.col("i") - 0.3175) / (n + 0.365)))
-    pts = pts.select("i", normal_ppf(m).alias("theoretical"), F.col("v").alias("ordered"))
-    fit = pts.agg(F.regr_slope("ordered", "theoretical").alias("slope"),
-                  F.regr_intercept("ordered", "theoretical").alias("intercept"))
-    return pts.select("i", "theoretical", "ordered", scalar(fit.select("slope")).alias("slope"),
-                      scalar(fit.select("intercept")).alias("intercept"))
+    pts = pts.select("i", m.alias("_p"), F.col("v").alias("ordered"))
+    pts = pts.select("i", normal_ppf(F.col("_p")).alias("theoretical"), "ordered")
+    fit = scalar(pts.agg(F.struct(F.regr_slope("ordered", "theoretical").alias("slope"),
+                                  F.regr_intercept("ordered", "theoretical").alias("intercept"))))
+    return pts.select("i", "theoretical", "ordered", fit["slope"].alias("slope"), fit["intercept"].alias("intercept"))
 
 
 def scatter_bins(df: DataFrame, x: str, y: str, hue: str, bins: int = 50) -> DataFrame:

@@ -99,13 +99,16 @@ def cumulative_weight(
     return d.withColumn("_cum", F.col("_boff") + F.col("_run")).drop("_bkt", "_boff", "_run")
 
 
-def global_rank(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+def global_rank(df: DataFrame, col: str, by: Sequence[str] = (), buckets: int | None = None,
+                weight: str | None = None) -> DataFrame:
     """Per distinct non-null value of ``col`` (within ``by`` groups): occurrence
     count ``n``, ``first_rank``, ``last_rank``, ``midrank`` and ``ecdf``
-    (last_rank / group size).  Ranks are 1-based and ascending.
+    (last_rank / group size).  Ranks are 1-based and ascending.  A row counts
+    ``weight`` times when that column is given.
     """
     by = list(by)
-    vc = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("n"))
+    times = F.sum(weight) if weight else F.count(F.lit(1))
+    vc = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(times.alias("n"))
     r = cumulative_weight(vc, [col], "n", by, buckets)
     return r.select(
         *by,
@@ -129,8 +132,13 @@ def exact_quantiles(
     """Quantiles interpolated linearly at position (n-1)q, computed from global
     ranks, so no task ever holds all values of a group.  One row per group with
     ``n`` and one column per name in ``names``."""
+    return ranked_quantiles(global_rank(df, value, by), value, probs, names, by)
+
+
+def ranked_quantiles(r: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
+                     by: Sequence[str] = ()) -> DataFrame:
+    """``exact_quantiles`` from a rank table that is already there."""
     by = list(by)
-    r = global_rank(df, value, by)
     n = F.col("group_n")
     aggs = [F.max("group_n").alias("n")]
     for q, name in zip(probs, names):

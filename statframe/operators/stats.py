@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import (
@@ -23,6 +23,7 @@ from statframe.functions.distributions import (
     normal_ppf,
 )
 from statframe.functions.scalar import significance_label
+from statframe.operators.common import attach_group_values
 from statframe.operators.ranks import expand_ranks, global_rank
 from statframe.sources.scratch import written
 
@@ -35,15 +36,39 @@ def responses_long(df: DataFrame, responses: Sequence[str], factor: str, keep: S
     return d.select("response", factor, "value", *keep).where(F.col("value").isNotNull())
 
 
-def _group_moments(long: DataFrame, factor: str, value: str = "value") -> DataFrame:
-    grp = long.groupBy("response", factor).agg(
-        F.count(F.lit(1)).alias("n_g"), F.avg(value).alias("m_g"), F.var_pop(value).alias("v_g"))
-    # The grouped table has one row per (response, group); a window per response over it
-    # brings the overall mean to every group without a second scan or a join.
-    per = Window.partitionBy("response")
-    grp = grp.withColumn("n", F.sum("n_g").over(per)).withColumn("k", F.count(F.lit(1)).over(per)).withColumn(
-        "m", F.sum(F.col("n_g") * F.col("m_g")).over(per) / F.col("n"))
-    return grp.groupBy("response").agg(
+def value_counts(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
+    """How often (``times``) each value of each response occurs per level of the factor.
+
+    Written once: means, residuals, variances and ranks all follow from this
+    table, so a level that holds most of the rows is read and shuffled only once,
+    as partial counts.
+    """
+    long = responses_long(df, responses, factor)
+    return written(long.groupBy("response", factor, "value").agg(F.count(F.lit(1)).alias("times")), "value-counts")
+
+
+def _less_group_mean(counts: DataFrame, factor: str, value: str, name: str) -> DataFrame:
+    """Add ``group_mean`` of ``value`` and, as ``name``, the distance from it."""
+    v, low = F.col(value), F.min(value)
+    # A level with a single value has exactly that mean; rounding must not give it a variance.
+    mean = F.when(low == F.max(value), low).otherwise(F.sum(F.col("times") * v) / F.sum("times"))
+    means = counts.groupBy("response", factor).agg(mean.alias("group_mean"))
+    return attach_group_values(counts, means, ["response", factor]).withColumn(name, v - F.col("group_mean"))
+
+
+def residual_counts(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
+    """(response, factor, value, residual, times): one-way residuals with their number of rows."""
+    counts = _less_group_mean(value_counts(df, responses, factor), factor, "value", "residual")
+    return counts.select("response", factor, "value", "residual", "times")
+
+
+def _between_within(groups: DataFrame) -> DataFrame:
+    """Sums of squares per response from each group's size ``n_g``, mean ``m_g`` and variance ``v_g``."""
+    whole = groups.groupBy("response").agg(
+        F.sum("n_g").alias("n"), F.count(F.lit(1)).alias("k"),
+        (F.sum(F.col("n_g") * F.col("m_g")) / F.sum("n_g")).alias("m"))
+    # One row per response: a proven bound.
+    return groups.join(F.broadcast(whole), "response").groupBy("response").agg(
         F.first("n").alias("n"), F.first("k").alias("k"),
         F.sum(F.col("n_g") * F.pow(F.col("m_g") - F.col("m"), 2)).alias("ss_between"),
         F.sum(F.col("n_g") * F.col("v_g")).alias("ss_within"),
@@ -58,7 +83,9 @@ def _f_columns(t: DataFrame) -> DataFrame:
 
 def anova_oneway(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
     """One-way ANOVA per response: sums of squares, degrees of freedom, F, p and a label."""
-    t = _f_columns(_group_moments(responses_long(df, responses, factor), factor))
+    groups = responses_long(df, responses, factor).groupBy("response", factor).agg(
+        F.count(F.lit(1)).alias("n_g"), F.avg("value").alias("m_g"), F.var_pop("value").alias("v_g"))
+    t = _f_columns(_between_within(groups))
     return t.select(
         "response", "ss_between", "ss_within",
         (F.col("k") - 1).cast("long").alias("df_between"),
@@ -71,20 +98,11 @@ def group_residuals(df: DataFrame, response: str, factor: str, keep: Sequence[st
     """Fitted value (the group mean) and residual per row; rows missing response or factor are left out."""
     d = df.where(F.col(response).isNotNull() & F.col(factor).isNotNull())
     means = d.groupBy(factor).agg(F.avg(F.col(response).cast("double")).alias("fitted"))
-    # One row per group; Spark's adaptive planner broadcasts it when it is small and shuffles otherwise.
-    j = d.join(means, factor)
+    j = attach_group_values(d.select(*dict.fromkeys([*keep, factor, response])), means, [factor])
     return j.select(*keep, factor, response, "fitted",
                     (F.col(response).cast("double") - F.col("fitted")).alias("residual"))
 
 
-def residuals_long(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
-    """(response, factor, value, residual) for each response."""
-    long = responses_long(df, responses, factor)
-    means = long.groupBy("response", factor).agg(F.avg("value").alias("_m"))
-    return long.join(means, ["response", factor]).select(
-        "response", factor, "value", (F.col("value") - F.col("_m")).alias("residual"))
-
-
 def zscore(df: DataFrame, col: str, name: str = "z") -> DataFrame:
     """Standardise with the mean and population std; NULL when std is 0 or the value is NULL."""
     st = df.agg(F.avg(F.col(col).cast("double")).alias("m"), F.stddev_pop(F.col(col).cast("double")).alias("s"))
@@ -92,14 +110,22 @@ def zscore(df: DataFrame, col: str, name: str = "z") -> DataFrame:
     return df.withColumn(name, F.when(s > 0, (F.col(col).cast("double") - m) / s))
 
 
-def _ks_from_residuals(res: DataFrame) -> DataFrame:
-    st = res.groupBy("response").agg(F.avg("residual").alias("_mr"), F.stddev_pop("residual").alias("_sr"),
-                                     F.count(F.lit(1)).alias("n"))
+def _center_and_spread(residuals: DataFrame) -> DataFrame:
+    """Number, mean and population std of the residuals per response (their mean is 0 up to rounding)."""
+    times, r = F.col("times"), F.col("residual")
+    t = residuals.groupBy("response").agg(F.sum("times").alias("n"), (F.sum(times * r) / F.sum("times")).alias("mean"),
+                                          (F.sum(times * r * r) / F.sum("times")).alias("_square"))
+    std = F.sqrt(F.greatest(F.col("_square") - F.col("mean") * F.col("mean"), F.lit(0.0)))
+    return t.select("response", "n", "mean", std.alias("std"))
+
+
+def ks_of_residuals(residuals: DataFrame) -> DataFrame:
+    """KS test of standardised residuals (from ``residual_counts``) against N(0, 1), per response."""
+    st = _center_and_spread(residuals)
     # One row per response: a proven bound.
-    z = res.join(F.broadcast(st), "response").where(F.col("_sr") > 0).select(
-        "response", ((F.col("residual") - F.col("_mr")) / F.col("_sr")).alias("z"))
-    # reflect() is non-deterministic for Spark, so the CDF is projected before aggregating.
-    ranks = global_rank(z, "z", by=["response"]).withColumn("_cdf", normal_cdf(F.col("z")))
+    z = residuals.join(F.broadcast(st), "response").where(F.col("std") > 0).select(
+        "response", "times", ((F.col("residual") - F.col("mean")) / F.col("std")).alias("z"))
+    ranks = global_rank(z, "z", by=["response"], weight="times").withColumn("_cdf", normal_cdf(F.col("z")))
     cdf = F.col("_cdf")
     gap = F.greatest(F.col("last_rank") / F.col("group_n") - cdf,
                      cdf - (F.col("first_rank") - 1) / F.col("group_n"))
@@ -111,26 +137,29 @@ def _ks_from_residuals(res: DataFrame) -> DataFrame:
 
 def ks_normality(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
     """KS test of standardised one-way residuals against N(0, 1), per response."""
-    k = _ks_from_residuals(residuals_long(df, responses, factor))
+    k = ks_of_residuals(residual_counts(df, responses, factor))
     return k.select("response", "n", "d", "p", (F.col("p") < 0.05).alias("violated"))
 
 
 def qq_residuals(df: DataFrame, response: str, factor: str) -> DataFrame:
     """Q-Q table of one-way residuals at positions i/(n+1) with the line mean + std * q."""
-    res = group_residuals(df, response, factor).select("residual")
-    ranks = global_rank(res, "residual")
-    pts = expand_ranks(ranks, "residual")
-    st = res.agg(F.count(F.lit(1)).alias("n"), F.avg("residual").alias("m"),
-                 F.stddev_pop("residual").alias("s"))
-    n, m, s = st.select("n").scalar(), st.select("m").scalar(), st.select("s").scalar()
-    q = normal_ppf(F.col("i") / (n + 1))
-    return pts.select("i", q.alias("theoretical"), F.col("residual").alias("ordered"),
-                      (m + s * q).alias("line"))
-
-
-def _bp_from_residuals(res: DataFrame, factor: str) -> DataFrame:
-    e = res.select("response", factor, F.pow(F.col("residual"), 2).alias("value"))
-    t = _f_columns(_group_moments(e, factor))
+    res = residual_counts(df, [response], factor)
+    pts = expand_ranks(global_rank(res, "residual", weight="times"), "residual")
+    st = _center_and_spread(res)
+    n, mean, std = (st.select(c).scalar() for c in ("n", "mean", "std"))
+    pts = pts.withColumn("_p", F.col("i") / (n + 1)).select(
+        "i", normal_ppf(F.col("_p")).alias("theoretical"), F.col("residual").alias("ordered"))
+    return pts.withColumn("line", mean + std * F.col("theoretical"))
+
+
+def breusch_pagan_of_residuals(residuals: DataFrame, factor: str) -> DataFrame:
+    """Koenker's Breusch-Pagan test on residuals from ``residual_counts``: F and LM forms."""
+    squares = residuals.select("response", factor, "times", F.pow("residual", F.lit(2)).alias("square"))
+    spread = _less_group_mean(squares, factor, "square", "gap")
+    groups = spread.groupBy("response", factor).agg(
+        F.sum("times").alias("n_g"), F.first("group_mean").alias("m_g"),
+        (F.sum(F.col("times") * F.col("gap") * F.col("gap")) / F.sum("times")).alias("v_g"))
+    t = _f_columns(_between_within(groups))
     tot = F.col("ss_between") + F.col("ss_within")
     lm = F.when((F.col("k") >= 2) & (tot > 0), F.col("n") * F.col("ss_between") / tot)
     return t.select(
@@ -142,15 +171,15 @@ def _bp_from_residuals(res: DataFrame, factor: str) -> DataFrame:
 
 def breusch_pagan(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
     """Koenker's Breusch-Pagan test against the group dummies: F and LM forms."""
-    return _bp_from_residuals(residuals_long(df, responses, factor), factor)
+    return breusch_pagan_of_residuals(residual_counts(df, responses, factor), factor)
 
 
 def anova_assumptions(df: DataFrame, responses: Sequence[str], factor: str, alpha: float = 0.05) -> DataFrame:
     """Normality (KS) and equal variance (Breusch-Pagan F) per response, with the
     recommended test: Kruskal-Wallis when either check fails, else ANOVA."""
-    res = written(residuals_long(df, responses, factor), "residuals")
-    ks = _ks_from_residuals(res).select("response", F.col("p").alias("ks_p"))
-    bp = _bp_from_residuals(res, factor).select("response", F.col("p_f").alias("bp_p"))
+    res = residual_counts(df, responses, factor)
+    ks = ks_of_residuals(res).select("response", F.col("p").alias("ks_p"))
+    bp = breusch_pagan_of_residuals(res, factor).select("response", F.col("p_f").alias("bp_p"))
     j = ks.join(bp, "response", "full")
     normal_ok = F.col("ks_p") >= alpha
     equal_ok = F.col("bp_p") >= alpha
@@ -163,12 +192,11 @@ def anova_assumptions(df: DataFrame, responses: Sequence[str], factor: str, alph
 
 def kruskal_wallis(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H on midranks with its chi-square p-value, per response."""
-    long = responses_long(df, responses, factor)
-    ranks = global_rank(long, "value", by=["response"])
-    cells = long.groupBy("response", factor, "value").agg(F.count(F.lit(1)).alias("c"))
-    j = cells.join(ranks.select("response", "value", "midrank"), ["response", "value"])
-    grp = j.groupBy("response", factor).agg(F.sum("c").alias("n_g"),
-                                            F.sum(F.col("c") * F.col("midrank")).alias("r_g"))
+    counts = value_counts(df, responses, factor)
+    ranks = global_rank(counts, "value", by=["response"], weight="times")
+    j = counts.join(ranks.select("response", "value", "midrank"), ["response", "value"])
+    grp = j.groupBy("response", factor).agg(F.sum("times").alias("n_g"),
+                                            F.sum(F.col("times") * F.col("midrank")).alias("r_g"))
     g = grp.groupBy("response").agg(
         F.sum("n_g").cast("double").alias("n"), F.count(F.lit(1)).alias("k"),
         F.sum(F.pow(F.col("r_g"), 2) / F.col("n_g")).alias("sr"))

@@ -15,7 +15,7 @@ from statframe.operators import profile, stats
 from statframe.operators.common import rank_rows
 from statframe.operators.ranks import global_rank
 from statframe.plans.sqltext import missing_profile_sql
-from statframe.sources.scratch import write_tables, written
+from statframe.sources.scratch import write_tables
 from statframe.sources.tables import read_table
 
 RESPONSES = ["Quantity", "Price"]
@@ -171,9 +171,9 @@ def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
         "price_qq": profile.qq_normal(d, "Price"),
     }
     anova = stats.anova_oneway(d, RESPONSES, FACTOR)
-    res = written(stats.residuals_long(d, RESPONSES, FACTOR), "residuals")
-    ks = stats._ks_from_residuals(res)
-    bp = stats._bp_from_residuals(res, FACTOR)
+    res = stats.residual_counts(d, RESPONSES, FACTOR)
+    ks = stats.ks_of_residuals(res)
+    bp = stats.breusch_pagan_of_residuals(res, FACTOR)
     kw = stats.kruskal_wallis(d, RESPONSES, FACTOR)
     out.update(anova=anova, ks=ks, breusch_pagan=bp, kruskal_wallis=kw)
     j = (anova.select("response", F.col("f").alias("anova_f"), F.col("p").alias("anova_p"))
