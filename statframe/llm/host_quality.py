@@ -60,7 +60,7 @@ def text_measures(docs: DataFrame, *keep: str) -> DataFrame:
     measured = measured.withColumn("sorted", F.expr(
         "case when size(array_distinct(windows)) = size(windows) then null "
         "else array_sort(transform(windows, (h, i) -> struct(h as h, i as at))) end"))
-    lines = F.expr("filter(split(text, '\\n'), x -> translate(x, ' \\t\\u000b\\f\\r', '') <> '')")
+    lines = F.filter(F.split("text", "\n"), lambda line: F.translate(line, SPACES, "") != "")
     return measured.withColumn("lines", lines).select(
         *keep, F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
