@@ -164,8 +164,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     links lead to, and ``kept`` marks that document.  Letters A-Z count as
     lower case.  Equal texts form one node, so a heap of copies costs one
     comparison.  Texts without a word (null, empty, blank) have no shingles
-    and stand alone.  Repeated rows keep one result each; documents that share
-    a doc_id count as one document.  A row without doc_id is linked with
+    and stand alone.  Repeated rows keep one result each; where a doc_id
+    repeats with other texts, the links of each text count for it.  A row without doc_id is linked with
     nothing, has no component and is kept.  Other columns are ignored.
     """
     signed = kept(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -181,8 +181,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
                  .mapInArrow(lambda it: _neighbours(it, least), "a long, b long").distinct(), "pairs")
 
     ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # An id that repeats with other texts has several sets, and a link of any of them is a link.
     sets = kept(only_keys(docs.select(F.col("doc_id").cast("long"), "text"), ends, "doc_id")
-                .dropDuplicates(["doc_id"]).mapInArrow(_sets, "doc_id long, own binary"), "sets")
+                .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+                .mapInArrow(_sets, "doc_id long, own binary"), "sets")
     links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("one")), "a")
              .join(sets.select(F.col("doc_id").alias("b"), F.col("own").alias("other")), "b")
              .mapInArrow(lambda it: _confirmed(it, percent), "b long, a long"))
