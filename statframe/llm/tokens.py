@@ -65,7 +65,11 @@ class _Pieces:
 
     def learn(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Encode new pieces: where the ids of each begin in the store, and how many there are."""
-        plain = np.isin(data[start], (32, 10)) & (end - start < 200)
+        # White space at a piece's end would merge with that before the next one; outside ASCII it may begin with C2 or E1-E3.
+        last = data[end - 1]
+        open_end = (last == 32) | ((last - np.uint8(9)) < 5) | (data[np.maximum(end - 2, 0)] == 0xC2)
+        open_end |= (data[np.maximum(end - 3, 0)] - np.uint8(0xE1)) < 3
+        plain = np.isin(data[start], (32, 10)) & (end - start < 200) & ~open_end
         begin, count = np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
         joined, raw = np.flatnonzero(plain), data.tobytes()
         if len(joined):

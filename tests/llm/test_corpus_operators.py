@@ -105,6 +105,17 @@ def test_token_ids_equal_the_tokenizers_library():
         assert ids[lo:hi].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_white_space_at_the_end_of_a_text_joins_nothing():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ends = ["\n", "\n\n", " ", "  ", " \t", "\n\u3000", " \u00a0", "\n\u2003"]
+    for k in range(40):
+        tokens._pieces.cache_clear()
+        texts = [f"line{k}{end}" for end in ends] + ends + [f"one\n\nPara{k} two\n \nrest{k}", f"\n\n\nnext{k}", f"  far{k}"]
+        ids, first = tokens.encode(pa.array(texts), tokens.vocabulary_path())
+        for text, lo, hi in zip(texts, first[:-1], first[1:], strict=True):
+            assert ids[lo:hi].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_loses_nothing(docs, nothing):
     rows, df = docs
     path = tokens.vocabulary_path()
