@@ -10,6 +10,11 @@ depth, and each region's members also meet its most typical documents: in a
 family of thousands of copies, a heavily edited one is linked to the family
 through those, not through other edited copies.  Links are confirmed on the
 full shingle sets, and linked documents form components.
+
+The forest finds most links, but not all: among thousands of pages from one
+template, a pair that is only a little more alike than the rest stands apart in
+every order.  Documents of different components are therefore also compared
+wherever they share rare shingles, which misses no link.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.llm.components import connected_components
+from statframe.llm.rare_shingles import bitmap, common_shingles, first_shingles, pairs_between
 from statframe.llm.stages import kept, only_keys
 from statframe.llm.words import Words, mix, powers, slices, span_hashes, split_words
 from statframe.sources.tables import read_table
@@ -34,6 +40,8 @@ HUBS = 2
 #: A signature of 128 values puts a pair of similarity 0.85 above this with probability 0.999.
 SLACK = 0.1
 _SET_BYTES = 5
+#: One text in so many is searched for common shingles.
+SAMPLE = 16
 
 
 def shingles(words: Words) -> np.ndarray:
@@ -52,26 +60,36 @@ def _shingle_sets(words: Words) -> Iterator[np.ndarray]:
         yield np.unique(every[lo:hi - SHINGLE_WORDS + 1]) if n >= SHINGLE_WORDS else whole[d:d + (n > 0)]
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles and the number of texts in a slice that hold them."""
+    for batch in slices(batches):
+        every = [np.zeros(0, np.uint64), *_shingle_sets(split_words(batch["text"], lower=True))]
+        own, n = np.unique(np.concatenate(every), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(n.astype(np.int64))], ["shingle", "n"])
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray], percent: int) -> Iterator[pa.RecordBatch]:
     draws = np.random.default_rng(20).integers(0, 1 << 32, (2, HASHES), np.uint64).astype(np.uint32)
     by, plus = draws[0] | np.uint32(1), draws[1]
     for batch in slices(batches):
         words = split_words(batch["text"], lower=True)
-        sizes, signed = [], []
+        sizes, signed, rare, bits = [], [], [], []
         for own in _shingle_sets(words):
             low = (own >> np.uint64(32)).astype(np.uint32)
             least = np.full(HASHES, 0xFFFFFFFF, np.uint32)
             for at in range(0, len(low), 512):
                 np.minimum(least, (low[at:at + 512, None] * by + plus).min(0), out=least)
             sizes.append(len(own))
+            rare.append(first_shingles(own, common, percent).tobytes())
+            bits.append(bitmap(own))
             signed.append((mix(least.astype(np.uint64)) & np.uint64(255)).astype(np.uint8).tobytes())
         text_hash = span_hashes(words.hashes, words.first[:-1], words.first[1:])
         check = span_hashes(words.hashes * np.uint64(0xD6E8FEB86659FD93) ^ np.uint64(0x5851F42D4C957F2D),
                             words.first[:-1], words.first[1:])
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(text_hash.view(np.int64)),
-             pa.array(check.view(np.int64)), pa.array(signed, pa.binary())],
-            ["doc_id", "n_shingles", "text_hash", "text_check", "signature"])
+             pa.array(check.view(np.int64)), pa.array(signed, pa.binary()), pa.array(rare, pa.binary()), pa.array(bits, pa.binary())],
+            ["doc_id", "n_shingles", "text_hash", "text_check", "signature", "rare", "bits"])
 
 
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +174,18 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose full sets share enough."""
+    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    # An id that repeats with other texts has several sets, and a link of any of them is a link.
+    sets = kept(only_keys(docs.select(F.col("doc_id").cast("long"), "text"), ends, "doc_id")
+                .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
+                .mapInArrow(_sets, "doc_id long, own binary"), "sets")
+    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("one")), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("own").alias("other")), "b")
+            .mapInArrow(lambda it: _confirmed(it, percent), "b long, a long"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -168,8 +198,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     repeats with other texts, the links of each text count for it.  A row without doc_id is linked with
     nothing, has no component and is kept.  Other columns are ignored.
     """
+    common = common_shingles(docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE)) == 0)
+                             .mapInArrow(_counts, "shingle long, n long"))
     signed = kept(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _signatures, "doc_id long, n_shingles long, text_hash long, text_check long, signature binary"), "signatures")
+        lambda it: _signatures(it, common, percent),
+        "doc_id long, n_shingles long, text_hash long, text_check long, signature binary, rare binary, bits binary"), "signatures")
     text = ["text_hash", "text_check"]
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     copies = kept(usable.groupBy(*text).agg(F.min("doc_id").alias("first_id")), "copies")
@@ -180,15 +213,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = kept(branches.repartitionByRange("tree", "branch").sortWithinPartitions("tree", "branch")
                  .mapInArrow(lambda it: _neighbours(it, least), "a long, b long").distinct(), "pairs")
 
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    # An id that repeats with other texts has several sets, and a link of any of them is a link.
-    sets = kept(only_keys(docs.select(F.col("doc_id").cast("long"), "text"), ends, "doc_id")
-                .withColumn("text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "text_hash"])
-                .mapInArrow(_sets, "doc_id long, own binary"), "sets")
-    links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("own").alias("one")), "a")
-             .join(sets.select(F.col("doc_id").alias("b"), F.col("own").alias("other")), "b")
-             .mapInArrow(lambda it: _confirmed(it, percent), "b long, a long"))
-    groups = connected_components(links)
+    groups = kept(connected_components(_links(docs, pairs, percent)), "groups")
+    sets = (heads.dropDuplicates(["doc_id", *text]).select("doc_id", "n_shingles", "rare", "bits")
+            .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    between = kept(pairs_between(sets, percent), "pairs")
+    more = kept(_links(docs, between, percent), "links")
+    if not more.isEmpty():
+        groups = connected_components(more.select("a", "b").union(groups))
     named = copies.join(groups, F.col("first_id") == F.col("id"), "left").select(
         *text, F.coalesce("component", "first_id").alias("component"))
     out = signed.select("doc_id", "n_shingles", *text).join(named, text, "left")
