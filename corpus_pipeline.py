@@ -26,8 +26,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = kept(near_duplicates.near_duplicate_groups(docs), "groups")
+    """One document of each group that shares 0.8 of its shingles or more, the one with the smallest id."""
+    groups = kept(near_duplicates.near_duplicate_groups(docs, percent=80), "groups")
     copies = groups.where("not kept").select("doc_id").distinct()
     repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     once = without_keys(docs, copies.union(repeated), "doc_id")
