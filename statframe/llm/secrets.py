@@ -108,14 +108,14 @@ def find_secrets(docs: DataFrame, *keep: str, findings: DataFrame | None = None)
     """Secrets in ``docs`` (text and the columns ``keep``): keep, place, value and score.
 
     The forest learns from ``findings``, or from the certain ones in ``docs``.
-    Without findings of both kinds it cannot learn, and then every candidate
-    counts with score 1: a false alarm does less harm than a leak.  Null and empty texts
+    Without findings of both kinds it cannot learn, and then those that
+    ``certain_findings`` labels as secrets count, with score 1.  Null and empty texts
     have no candidates; repeated rows are reported each.
     """
     found = kept(candidates(docs, *keep), "candidates")
     forest = train(certain_findings(found) if findings is None else findings)
     if forest is None:
-        return found.select(*keep, "place", "value", F.lit(1.0).alias("score"))
+        return certain_findings(found).where("is_secret = 1").select(*keep, "place", "value", F.lit(1.0).alias("score"))
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features(found))
     scored = forest.transform(ready).withColumn("score", vector_to_array("probability")[1])
     return scored.where("score >= 0.5").select(*keep, "place", "value", "score")
