@@ -37,11 +37,12 @@ def plan(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[tuple[tupl
     large = sorted(size for size in left if 3 * size > capacity)
     while large:
         size = large[-1]
-        at = bisect.bisect_right(large, capacity - size) - 1
-        other = large[at] if at >= 0 else None
+        fits = bisect.bisect_right(large, capacity - size)
+        if fits == len(large) and left[size] == 1:
+            fits -= 1  # the last piece of its length cannot pair with itself
+        other = large[fits - 1] if fits else None
         n = left[size] if other is None else left[size] // 2 if other == size else min(left[size], left[other])
-        items = (size,) if other is None or not n else (size, other)
-        n = n or 1  # one piece of this length is left over
+        items = (size,) if other is None else (size, other)
         gaps.setdefault(capacity - sum(items), []).append([items, n])
         for x in items:
             left[x] -= n

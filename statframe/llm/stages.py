@@ -42,3 +42,16 @@ def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def join_sized(df: DataFrame, values: DataFrame, key: str) -> DataFrame:
     """All rows of ``df`` with the columns of ``values``, a table of small rows with one row per ``key``."""
     return df.join(_small(values), key, "left")
+
+
+def join_groups(df: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """All rows of ``df`` with the columns of ``groups``, which has one row per ``key`` and its rows in ``df`` as ``size``.
+
+    At most 1,000 keys can hold over a thousandth of the rows each.  Those are
+    broadcast, so their rows stay where they are; the others meet in a
+    shuffled join in which no key is larger than that.
+    """
+    large = F.col(size) * 1000 > df.count()
+    hot = F.broadcast(groups.where(large))
+    others = df.join(hot.select(key), key, "left_anti").join(groups.where(~large), key, "left")
+    return df.join(hot, key).unionByName(others)
