@@ -101,7 +101,8 @@ def manifest(docs: DataFrame, *keep: str, fields: tuple[str, ...] = FIELDS, orde
     digests, so repeated rows have a place each.  No rows in, no rows out.
     """
     rows = docs.select(F.struct(F.lit(0).alias("_"), *keep).alias("row"), F.col(group).cast("string").alias("lang"), F.col(order).alias("id"), leaf_digest(*fields).alias("digest"))
-    leaves = climb(numbered(rows, "lang", "id", "digest"), "lang")
+    # Written before they are sorted: a distributed sort reads its rows twice, and these come from whole texts.
+    leaves = climb(numbered(kept(rows, "leaves"), "lang", "id", "digest"), "lang")
     subroots = leaves.where("at = 0").select(F.lit(0).alias("all"), "lang", F.col("top").alias("digest"))
     roots = climb(numbered(subroots, "all", "lang"), "all").select(F.col("lang").alias("_lang"), F.col("top").alias("root"), F.col("path").alias("above"))
     both = leaves.join(roots, F.col("lang").eqNullSafe(F.col("_lang")))

@@ -122,12 +122,16 @@ def find_secrets(docs: DataFrame, *keep: str, findings: DataFrame | None = None)
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay."""
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    values = kept(find_secrets(rows, "_row").groupBy("_row").agg(
-        F.sort_array(F.collect_set("value"), asc=False).alias("_values")), "secrets")
-    clean = F.expr(f"aggregate(_values, text, (t, v) -> replace(t, v, '{mark}'))")
-    return join_sized(rows, values, "_row").withColumn("text", F.coalesce(clean, "text")).select(*docs.columns)
+    """``docs`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
+
+    Where one secret holds another, the longer goes first, so it vanishes whole.
+    """
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", key.alias("key"))
+    values = find_secrets(rows, "key").groupBy("key").agg(F.collect_set(F.struct(F.length("value").alias("chars"), "value")).alias("found"))
+    values = kept(values.select("key", F.sort_array("found", asc=False).alias("found")), "secrets")
+    clean = F.coalesce(F.expr(f"aggregate(found, text, (t, v) -> replace(t, v.value, '{mark}'))"), "text")
+    return join_sized(rows, values, "key").select(*[clean.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
