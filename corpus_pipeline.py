@@ -20,33 +20,46 @@ from statframe.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the toxicity models do not reject; the labels of ``folder`` teach them."""
+    """Documents that the toxicity models do not reject; the labels of ``folder`` teach them.
+
+    Rows without a text stay, and equal rows share their fate.
+    """
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
     return toxicity.keep_ordinary(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 0.8 of its shingles or more, the one with the smallest id."""
-    groups = kept(near_duplicates.near_duplicate_groups(docs, percent=80), "groups")
-    copies = groups.where("not kept").select("doc_id").distinct()
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = without_keys(docs, copies.union(repeated), "doc_id")
-    return once.unionByName(only_keys(docs, repeated, "doc_id").dropDuplicates(["doc_id"]))
+    """One document of each group that shares 0.8 of its shingles or more, the one with the smallest id.
+
+    Rows without a word or an id stay.  Of repeated rows one stays.  Where an id
+    stands for several texts, each is a document of its own, after all others.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ids = rows.where("doc_id is not null").groupBy("doc_id").count()
+    repeated = kept(ids.where("count > 1").select("doc_id"), "repeated")
+    free = F.lit((ids.agg(F.max("doc_id")).first()[0] or 0) + 1) + F.monotonically_increasing_id()
+    again = kept(only_keys(rows, repeated, "doc_id").dropDuplicates(["doc_id", "text"]).withColumn("doc_id", free), "texts")
+    rows = without_keys(rows, repeated, "doc_id").unionByName(again)
+    copies = near_duplicates.near_duplicate_groups(rows, percent=80).where("not kept").select("doc_id")
+    return without_keys(rows, kept(copies, "copies"), "doc_id").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no item of the benchmark in ``folder``."""
+    """Documents that hold no item of the benchmark in ``folder``; rows without a text or an id stay."""
     leaks = decontamination.contaminated(docs, read_table(spark, folder, "benchmark"))
     return without_keys(docs, kept(leaks.select("doc_id").distinct(), "leaks"), "doc_id")
 
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced."""
+    """All rows, with secrets in their texts replaced; a null text stays null."""
     return secrets.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of every document in sequences of at most 1024 tokens."""
+    """The place of every piece of every document in sequences of at most 1024 tokens.
+
+    A null text is one end-of-text token; repeated rows are placed each.
+    """
     return sequence_slots.place_pieces(docs, vocabulary_path())
 
 
