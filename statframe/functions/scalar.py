@@ -85,9 +85,24 @@ def month_bucket(c) -> Column:
     return F.date_format(_col(c), "yyyy-MM")
 
 
-def to_numeric(c, dtype: str = "double") -> Column:
-    """Lenient cast: text that is not a number becomes NULL instead of failing."""
-    return _col(c).try_cast(dtype)
+def whole_number(c) -> Column:
+    """Text of digits with an optional sign, between spaces or not, to an int; all else NULL."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+
+
+def decimal_number(c) -> Column:
+    """Text of a finite decimal number (exponent allowed), between spaces or not, to a double; all else NULL."""
+    text = F.trim(_col(c))
+    value = F.when(text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def exact_timestamp(c) -> Column:
+    """Text ``yyyy-MM-dd HH:mm:ss``, between spaces or not, to a timestamp without time zone; all else NULL."""
+    text = F.trim(_col(c))
+    shape = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 
 def row_sum(cols: Sequence[str]) -> Column:

@@ -1,11 +1,15 @@
-"""Incremental ingest and continuously updated monthly totals.
+"""Incremental ingest, merging of corrected records and continuously updated monthly totals.
 
-Both jobs read a landing folder of exports as a file stream.  Progress lives
+All jobs read a landing folder of exports as a file stream.  Progress lives
 in a checkpoint folder, so a stopped job resumes where it left off: a file
 is never loaded twice and never skipped.
 
 * ``ingest_exports`` appends new lines to a Parquet table through Spark's
   file sink, whose commit log makes each micro-batch land exactly once.
+* ``merge_exports`` keeps a table of records that later exports correct.  Each
+  micro-batch adds the newest version of every record it holds, and rejected
+  lines go to a table of their own.  Readers take the newest version of all,
+  so neither the order of arrival nor a repeated micro-batch matters.
 * ``monthly_totals_stream`` keeps a running sum per calendar month in
   streaming state (no watermark, so a late line still updates its month --
   the state holds one row per month) and writes each micro-batch's changed
@@ -15,6 +19,8 @@ is never loaded twice and never skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,6 +66,50 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def newest_versions(versions: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the one with the highest ``newest_by``, compared column by column.
+
+    Partial maxima are taken before the shuffle, so a record sent very often stays cheap.
+    """
+    rest = [c for c in versions.columns if c not in key and c not in newest_by]
+    best = versions.groupBy(*key).agg(F.max(F.struct(*newest_by, *rest)).alias("_best"))
+    return best.select(*[c if c in key else F.col(f"_best.{c}").alias(c) for c in versions.columns])
+
+
+def merge_exports(exports: DataFrame, target: str, checkpoint: str, judge: Callable[[DataFrame], DataFrame],
+                  key: Sequence[str], newest_by: Sequence[str], timeout_s: float | None = None) -> None:
+    """Merge the stream ``exports`` into the table of records under ``target`` until all present files are taken.
+
+    ``judge`` turns raw lines into typed ones with ``problems``, null for a line
+    that can be loaded; the others end in ``target/rejected``.  Read the merged
+    records with ``read_merged``.
+    """
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        lines = judge(batch)
+        good = newest_versions(lines.where("problems is null").drop("problems"), key, newest_by)
+        # A batch that is repeated after a stop overwrites what it wrote before.
+        good.write.mode("overwrite").parquet(f"{target}/accepted/batch_id={batch_id}")
+        lines.where("problems is not null").write.mode("overwrite").parquet(f"{target}/rejected/batch_id={batch_id}")
+
+    # Both tables exist from the start, even if no export ever arrives.
+    none = judge(exports.sparkSession.createDataFrame([], exports.schema))
+    none.drop("problems").write.mode("ignore").parquet(f"{target}/accepted/batch_id=-1")
+    none.write.mode("ignore").parquet(f"{target}/rejected/batch_id=-1")
+    q = exports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(availableNow=True).start()
+    _finish(q, timeout_s)
+
+
+def read_merged(spark: SparkSession, target: str, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """The current version of every record merged into ``target``."""
+    return newest_versions(spark.read.parquet(f"{target}/accepted").drop("batch_id"), key, newest_by)
+
+
+def read_rejected(spark: SparkSession, target: str) -> DataFrame:
+    """The lines that could not be loaded, with their ``problems``."""
+    return spark.read.parquet(f"{target}/rejected").drop("batch_id")
+
+
 def monthly_totals_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, schema: StructType,
                           ts: str = "InvoiceDate", value: str = "Quantity", files_per_batch: int = 1,
                           timeout_s: float | None = None) -> None:
