@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statframe.operators.common import attach_group_values
 from statframe.operators.ranks import cumulative_weight, uniform_long_bounds
 
 _CHUNK = 65536
@@ -103,6 +104,20 @@ def split_fast(df: DataFrame, test_size: float = 0.2, seed: int = 42, side: str
     return df.withColumn(side, F.when(u < test_size, F.lit("test")).otherwise(F.lit("train")))
 
 
+def group_folds(df: DataFrame, by: Sequence[str], label: str, folds: int = 5, seed: int = 42, fold: str = "fold") -> DataFrame:
+    """``df`` with a fold from 0 to ``folds`` - 1; rows equal in all columns ``by`` (nulls too) share it.
+
+    Within each value of ``label``, one of these columns, the folds' numbers of
+    different rows differ by at most one.
+    """
+    # JSON names the fields that are not null, so rows with nulls in other places never look alike.
+    rows = df.withColumn("_group", F.to_json(F.struct(*by)))
+    groups = rows.groupBy("_group", F.col(label).alias("_label")).agg(F.xxhash64(F.lit(seed), "_group").alias("_hash"))
+    ranked = cumulative_weight(groups, ["_hash", "_group"], by=["_label"], bounds=uniform_long_bounds(df.sparkSession))
+    numbers = ranked.select("_group", F.pmod(F.col("_cum") - 1, F.lit(folds)).cast("int").alias(fold))
+    return attach_group_values(rows, numbers, ["_group"]).select(*df.columns, fold)
+
+
 def class_counts(df: DataFrame, label: str) -> dict:
     """Rows per class (NULL is a class); one row per class reaches the driver."""
     return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -77,11 +77,15 @@ def marketing_class_weights(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.class_weights(customers(spark, folder), LABEL)
 
 
-def model_frame(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Median-filled income, derived columns and category indicators; returns (frame, feature names)."""
-    d = features.impute_median(df, ["Income"])
+def model_frame(df: DataFrame, source: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Median-filled income, derived columns and category indicators; returns (frame, feature names).
+
+    The median and the levels are those of ``source``, by default of ``df`` itself.
+    """
+    source = df if source is None else source
+    d = features.impute_median(df, ["Income"], source)
     d = derive(d).drop("enrolled")
-    lv = features.levels(d, CATEGORIES)
+    lv = features.levels(source, CATEGORIES)
     ind = features.indicator_columns(lv, drop_first=True)
     d = d.withColumns({n: e for n, e in ind})
     names = [c for c in d.columns if c not in DROPPED and c != LABEL and c not in CATEGORIES
@@ -174,7 +178,8 @@ def complaint_split(df: DataFrame, seed: int = 42, test_size: float = 0.25):
     return train, test, names
 
 
-def _fit(name: str, train: DataFrame):
+def fit_complaint_model(name: str, train: DataFrame):
+    """One of ``MODEL_NAMES``, with weights that make up for how rare complaints are."""
     if name == "boosted_trees":
         w = sampling.weight_column(train, LABEL, "pos_weight")
         return models.fit_boosted_trees(w, LABEL, weight="weight", seed=42)
@@ -186,7 +191,7 @@ def _fit(name: str, train: DataFrame):
 
 def complaint_scores(df: DataFrame, name: str) -> DataFrame:
     train, test, _ = complaint_split(df)
-    m = _fit(name, train)
+    m = fit_complaint_model(name, train)
     return models.score(m, test, [KEY, LABEL], boosted=(name == "boosted_trees"))
 
 
@@ -215,7 +220,7 @@ def leaderboard(scored: dict[str, DataFrame]) -> DataFrame:
 
 def run_complaint_models(df: DataFrame) -> dict:
     train, test, names = complaint_split(df)
-    fitted = {n: _fit(n, train) for n in MODEL_NAMES}
+    fitted = {n: fit_complaint_model(n, train) for n in MODEL_NAMES}
     scored = {n: models.score(m, test, [KEY, LABEL], boosted=(n == "boosted_trees")).checkpoint(eager=True)
               for n, m in fitted.items()}
     return {"train": train, "test": test, "names": names, "models": fitted, "scores": scored}
@@ -229,7 +234,7 @@ def complaint_model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def complaint_shap(df: DataFrame) -> DataFrame:
     train, test, names = complaint_split(df)
-    m = _fit("boosted_trees", train)
+    m = fit_complaint_model("boosted_trees", train)
     return explain.shap_values(m, test, KEY, "features", names)
 
 
