@@ -20,7 +20,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -319,6 +319,20 @@ def fit_boosted_trees(train: DataFrame, label: str, features_col: str = "feature
     return gbt.fit(train.withColumn(label, F.col(label).cast("double")))
 
 
+def fit_regression_trees(train: DataFrame, target: str, features_col: str = "features", seed: int = 42, max_depth: int = 12,
+                         num_trees: int = 100, rounds: int = 100, rate: float = 0.3) -> dict:
+    """A single tree, a bootstrapped forest and boosted trees of a numeric target, all with squared error.
+
+    The boosted trees have depth 6; ``max_depth`` bounds the other two.
+    """
+    shared = {"featuresCol": features_col, "labelCol": target, "seed": seed, "maxBins": 256}
+    return {
+        "decision_tree": DecisionTreeRegressor(maxDepth=max_depth, **shared).fit(train),
+        "random_forest": RandomForestRegressor(maxDepth=max_depth, numTrees=num_trees, featureSubsetStrategy="all", **shared).fit(train),
+        "boosted_trees": GBTRegressor(maxDepth=6, maxIter=rounds, stepSize=rate, lossType="squared", **shared).fit(train),
+    }
+
+
 def score(model, df: DataFrame, keep: Sequence[str], boosted: bool = False) -> DataFrame:
     """Positive-class probability and 0/1 prediction (1 exactly when probability > 0.5).
 

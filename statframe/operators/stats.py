@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statframe.functions.distributions import (
@@ -210,6 +210,35 @@ def kruskal_wallis(df: DataFrame, responses: Sequence[str], factor: str) -> Data
                     tie.alias("tie_factor"), h.alias("h"), chi2_upper_tail(h, F.col("k") - 1).alias("p"))
 
 
+def dunn_pairs(df: DataFrame, responses: Sequence[str], factor: str, alpha: float = 0.05) -> DataFrame:
+    """Dunn's comparison of every two levels of the factor on shared midranks, with Holm's correction per response.
+
+    One row per response and pair of levels (``a`` before ``b``): z, its
+    two-sided p, the corrected p and whether the two differ.  All are NULL
+    where every value of the response ties.
+    """
+    counts = value_counts(df, responses, factor)
+    ranks = written(global_rank(counts, "value", by=["response"], weight="times"), "ranks")
+    ranked = counts.join(ranks.select("response", "value", "midrank"), ["response", "value"])
+    levels = written(ranked.groupBy("response", factor).agg(
+        F.sum("times").alias("n"), (F.sum(F.col("times") * F.col("midrank")) / F.sum("times")).alias("m")), "levels")
+    t = F.col("n").cast("double")
+    whole = ranks.groupBy("response").agg(F.max("group_n").cast("double").alias("all"), F.count(F.lit(1)).alias("values"),
+                                          F.sum(t * t * t - t).alias("ties"))
+    spread = F.col("all") * (F.col("all") + 1) / 12 - F.col("ties") / (12 * (F.col("all") - 1))
+    # One row per response and one per level: the result itself has a row for every two levels.
+    a = levels.join(F.broadcast(whole.select("response", F.when(F.col("values") > 1, spread).alias("v"))), "response")
+    b = F.broadcast(levels.select("response", F.col(factor).alias("b"), F.col("n").alias("n_b"), F.col("m").alias("m_b")))
+    pairs = a.withColumnRenamed(factor, "a").join(b, "response").where("a < b")
+    z = (F.col("m") - F.col("m_b")) / F.sqrt(F.col("v") * (1 / F.col("n") + 1 / F.col("n_b")))
+    pairs = pairs.select("response", "a", "b", z.alias("z")).withColumn("p", 2 * normal_cdf(-F.abs("z")))
+    order = Window.partitionBy("response").orderBy("p")
+    left = F.count(F.lit(1)).over(Window.partitionBy("response")) - F.row_number().over(order) + 1
+    holm = pairs.withColumn("step", F.when(F.col("p").isNotNull(), F.least(left * F.col("p"), F.lit(1.0)))).withColumn(
+        "p_holm", F.max("step").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return holm.select("response", "a", "b", "z", "p", "p_holm", (F.col("p_holm") < alpha).alias("differs"))
+
+
 def vif(df: DataFrame, cols: Sequence[str], threshold: float = 10.0, centered: bool = False) -> DataFrame:
     """Variance inflation factor per column after mean imputation.
 

@@ -9,6 +9,8 @@ metrics and odds ratios.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from statframe.functions.scalar import booking_dates, month_number, recode
 from statframe.operators import clean, features, metrics, models, profile, sampling, stats
 from statframe.operators.common import rank_rows
 from statframe.plans.sqltext import missing_profile_sql
-from statframe.sources.scratch import write_tables
+from statframe.sources.scratch import write_tables, written
 from statframe.sources.tables import read_table
 
 LABEL = "is_canceled"
@@ -52,8 +54,11 @@ def hotel_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_cancellation_share(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct bookings per cancellation status in words, with percentage share and rank."""
-    d = distinct_bookings(spark, folder).select(recode(LABEL, STATUS_LABELS).alias("status"))
-    v = profile.value_counts(d, "status", digits=2)
+    return _status_shares(distinct_bookings(spark, folder))
+
+
+def _status_shares(d: DataFrame) -> DataFrame:
+    v = profile.value_counts(d.select(recode(LABEL, STATUS_LABELS).alias("status")), "status", digits=2)
     return v.select("status", F.col("count").cast("long").alias("bookings"), "pct", "rank")
 
 
@@ -120,20 +125,34 @@ def hotel_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
     return pre.table(spark)
 
 
-def logistic_coefficients(train: DataFrame, C: float = 1.0) -> DataFrame:
-    """Prepare features on ``train``, fit the penalised logistic model, return (feature, coefficient)."""
-    train = train.cache()
-    pre = features.fit_preprocessor(train, NUMERIC, CATEGORICAL)
-    x = pre.transform(train.where(F.col(LABEL).isNotNull()), keep=[LABEL])
-    m = models.fit_logistic(x, LABEL, C=C)
-    rows = [("intercept", float(m.intercept))]
-    rows += [(n, float(c)) for n, c in zip(pre.feature_names(), m.coefficients)]
-    return train.sparkSession.createDataFrame(rows, "feature string, coefficient double")
+class CancellationModel(NamedTuple):
+    """Feature preparation and penalised logistic model, both learned from the same bookings."""
+
+    preparation: features.Preprocessor
+    fit: models.LogisticFit
+
+    def coefficients(self, spark: SparkSession) -> DataFrame:
+        """(feature, coefficient), the intercept first."""
+        rows = [("intercept", float(self.fit.intercept))]
+        rows += [(n, float(c)) for n, c in zip(self.preparation.feature_names(), self.fit.coefficients)]
+        return spark.createDataFrame(rows, "feature string, coefficient double")
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``probability`` of a cancellation and the ``prediction``."""
+        scored = models.predict_logistic(self.preparation.transform(rows, keep=rows.columns), self.fit)
+        return scored.select(*rows.columns, "probability", "prediction")
+
+
+def fit_cancellations(train: DataFrame, C: float = 1.0) -> CancellationModel:
+    """Learn the features' fills, scales and levels and then the logistic model from ``train``."""
+    preparation = features.fit_preprocessor(train, NUMERIC, CATEGORICAL)
+    x = preparation.transform(train.where(F.col(LABEL).isNotNull()), keep=[LABEL])
+    return CancellationModel(preparation, models.fit_logistic(x, LABEL, C=C))
 
 
 def hotel_logistic(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the L2 logistic model (C = 1) on all distinct bookings."""
-    return logistic_coefficients(distinct_bookings(spark, folder))
+    return fit_cancellations(written(distinct_bookings(spark, folder), "bookings")).coefficients(spark)
 
 
 def hotel_odds_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,11 +207,10 @@ def run_cancellation_study(raw: DataFrame, seed: int = 42, test_size: float = 0.
     test set.
     """
     spark = raw.sparkSession
-    d = clean.drop_duplicates(raw).cache()
+    d = written(clean.drop_duplicates(raw), "bookings")
     out = {
         "missing_profile": profile.missing_profile(d),
-        "cancellation_share": profile.value_counts(d.select(recode(LABEL, STATUS_LABELS).alias("status")),
-                                                   "status", digits=2),
+        "cancellation_share": _status_shares(d),
         "describe": profile.describe(d, NUMERIC),
         "vif": stats.vif(d, NUMERIC, 10.0),
     }
@@ -208,16 +226,12 @@ def run_cancellation_study(raw: DataFrame, seed: int = 42, test_size: float = 0.
         train, method = sampling.auto_balance(train, LABEL, seed)
         train = train.checkpoint(eager=True)
     out["balance"] = spark.createDataFrame([(method,)], "method string")
-    pre = features.fit_preprocessor(train, NUMERIC, CATEGORICAL)
-    x_train = pre.transform(train, keep=[LABEL])
-    m = models.fit_logistic(x_train, LABEL, C=C)
-    coefs = spark.createDataFrame(
-        [("intercept", float(m.intercept))] + [(n, float(c)) for n, c in zip(pre.feature_names(), m.coefficients)],
-        "feature string, coefficient double")
+    model = fit_cancellations(train, C)
+    coefs = model.coefficients(spark)
     out["coefficients"] = coefs
     out["odds_ratios"] = metrics.odds_ratios(coefs)
     out["importance"] = metrics.coefficient_importance(coefs)
-    pred = models.predict_logistic(pre.transform(test, keep=[LABEL]), m).select(LABEL, "prediction")
+    pred = out["scores"] = model.score(test)
     out.update(prediction_reports(pred))
     rows_raw = raw.agg(F.count(F.lit(1))).scalar()
     dist = d.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col(LABEL) == 1).cast("double")).alias("r"))
@@ -232,6 +246,10 @@ def hotel_cancellation_study(spark: SparkSession, folder: str) -> DataFrame:
     return write_tables(run_cancellation_study(bookings(spark, folder)), "cancellation-study")["summary"]
 
 
+def hotel_logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out bookings of the cancellation study with their probability and prediction."""
+    return run_cancellation_study(bookings(spark, folder))["scores"]
+
 
 def load_bookings_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """First step of the cancellation study on a CSV export: missing-value tokens

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.scalar import month_bucket, parse_basic_timestamp
-from statframe.operators import clean, features, metrics, models, profile, sampling
+from statframe.operators import clean, features, linear_checks, metrics, models, profile, sampling
+from statframe.operators.common import rank_rows
+from statframe.operators.ranks import exact_quantiles
 from statframe.plans.sqltext import correlation_sql, describe_sql
-from statframe.sources.scratch import write_tables
+from statframe.sources.scratch import write_tables, written
 from statframe.sources.tables import read_table
 
 TARGET = "price"
@@ -140,50 +142,98 @@ def run_price_study(df: DataFrame, seed: int = 42, test_size: float = 0.2) -> di
     spark = df.sparkSession
     out = {
         "describe": profile.describe(df, PROFILE_COLUMNS),
-        "correlation": profile.correlation_matrix(df, PROFILE_COLUMNS),
+        "correlation_matrix": profile.correlation_matrix(df, PROFILE_COLUMNS),
         "price_histogram": profile.histogram_nice(df, TARGET, 40),
-        "price_box_by_grade": profile.box_minmax(df, TARGET, "grade"),
+        "price_boxes": profile.box_minmax(df, TARGET, "grade"),
     }
     used = _complete(df.select(TARGET, *FEATURES))
-    split = sampling.train_test_split(used, test_size, seed).cache()
+    split = written(sampling.train_test_split(used, test_size, seed), "price-split")
     n_all = split.count()
     train, test = split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
     rows = []
 
     ols = models.fit_ols(train, TARGET, FEATURES)
     ols_pred = models.predict_linear(test, FEATURES, ols.coefficients.toArray(), ols.intercept)
-    out["residuals_ols"] = metrics.residuals(ols_pred, TARGET, "prediction")
     rows.append(("ols", "price", train, ols_pred, TARGET))
 
     log_all, names = log_design(split)
     log_train, log_test = log_all.where(F.col("side") == "train"), log_all.where(F.col("side") == "test")
     lols = models.fit_ols(log_train, "log_price", names)
     lols_pred = models.predict_linear(log_test, names, lols.coefficients.toArray(), lols.intercept)
-    out["residuals_log_ols"] = metrics.residuals(lols_pred, "log_price", "prediction")
     rows.append(("log_ols", "log price", log_train, lols_pred, "log_price"))
 
     lasso = models.fit_lasso_cv(log_train, "log_price", names, folds=5, seed=seed)
     lasso_pred = models.predict_linear(log_test, names, lasso.coefficients, lasso.intercept)
-    out["residuals_lasso"] = metrics.residuals(lasso_pred, "log_price", "prediction")
-    out["lasso_terms"] = models.lasso_nonzero(lasso)
+    out["lasso_coefficients"] = models.lasso_nonzero(lasso)
     rows.append(("lasso", "log price", log_train, lasso_pred, "log_price"))
 
-    summary = None
+    summary = residuals = None
     for name, units, tr, pred, label in rows:
+        own = metrics.residuals(pred.withColumn("actual", F.col(label).cast("double")), "actual", "prediction").select(F.lit(name).alias("model"), "*")
+        residuals = own if residuals is None else residuals.unionByName(own)
         m = metrics.regression_metrics(pred, label, "prediction")
         n_train = tr.count()
         part = m.select(F.lit(name).alias("model"), F.lit(units).alias("units"),
                         F.lit(n_train).cast("long").alias("n_train"), F.col("n").alias("n_test"),
                         "r2", "mae", "rmse")
         summary = part if summary is None else summary.unionByName(part)
-    out["models"] = summary
+    out["residuals"], out["summary"] = residuals, summary
     out["n_used"] = spark.createDataFrame([(n_all,)], "n bigint")
     return out
 
 
 def house_price_study(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out R^2, MAE and RMSE of OLS, log OLS and lasso on one seeded split."""
-    return write_tables(run_price_study(sales(spark, folder)), "price-study")["models"]
+    return write_tables(run_price_study(sales(spark, folder)), "price-study")["summary"]
+
+
+def house_regression_assumptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Normality, equal variance and collinearity of the price and log-price regressions."""
+    rows = _complete(sales(spark, folder))
+    log_rows, terms = log_design(rows)
+    ols = linear_checks.regression_assumptions(rows, TARGET, FEATURES, FEATURES)
+    log_ols = linear_checks.regression_assumptions(log_rows, "log_price", terms, NUMERIC)
+    return ols.select(F.lit("ols").alias("model"), "*").unionByName(log_ols.select(F.lit("log_ols").alias("model"), "*"))
+
+
+def run_nonlinear_study(df: DataFrame, seed: int = 42, test_size: float = 0.2) -> dict[str, DataFrame]:
+    """Linear and tree models of price on one split: held-out ``residuals`` per model, and their ``summary``."""
+    split = written(sampling.train_test_split(_complete(df).select(TARGET, *FEATURES), test_size, seed), "price-split")
+    train, test = (models.assemble(split.where(F.col("side") == side), FEATURES, keep=[TARGET]).withColumn(TARGET, F.col(TARGET).cast("double"))
+                   for side in ("train", "test"))
+    train = written(train.select(TARGET, "features"), "price-train")
+    fitted = {"linear": models.fit_ols(split.where(F.col("side") == "train"), TARGET, FEATURES)} | models.fit_regression_trees(train, TARGET, seed=seed)
+    residuals = None
+    for name, model in fitted.items():
+        own = metrics.residuals(model.transform(test), TARGET, "prediction", keep=FEATURES).select(F.lit(name).alias("model"), "*")
+        residuals = own if residuals is None else residuals.unionByName(own)
+    residuals = written(residuals, "price-residuals")
+    summary = None
+    for name in fitted:
+        own = metrics.regression_metrics(residuals.where(F.col("model") == name), TARGET, "prediction").select(
+            F.lit(name).alias("model"), F.lit(train.count()).cast("long").alias("n_train"), F.col("n").alias("n_test"), "r2", "mae", "rmse")
+        summary = own if summary is None else summary.unionByName(own)
+    ranked = rank_rows(summary.withColumn("_worst", -F.col("rmse")), [("_worst", True), ("model", False)], small=True)
+    return {"residuals": residuals, "summary": ranked.select("model", "rank", "n_train", "n_test", "r2", "mae", "rmse")}
+
+
+def house_nonlinear_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out errors of the linear model, a tree, a forest and boosted trees of house prices, best first."""
+    return run_nonlinear_study(sales(spark, folder))["summary"]
+
+
+def house_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose price lies far outside what the log-price model expects."""
+    rows, terms = log_design(sales(spark, folder))
+    model = models.fit_ols(rows, "log_price", terms)
+    priced = models.predict_linear(rows, terms, model.coefficients.toArray(), model.intercept).select(
+        "id", "date", TARGET, F.exp("prediction").alias("expected_price"), (F.col("log_price") - F.col("prediction")).alias("residual"))
+    priced = written(priced, "priced-sales")
+    low, high = exact_quantiles(priced, "residual", [0.25, 0.75], ["q1", "q3"]).select("q1", "q3").first() or (None, None)
+    reach = F.lit(1.5) * (F.lit(high) - F.lit(low))
+    side = F.when(F.col("residual") < low - reach, "below").when(F.col("residual") > high + reach, "above") if low is not None else F.lit(None).cast("string")
+    marked = priced.withColumn("side", side).where("side is not null")
+    return marked.select("id", "date", TARGET, "expected_price", "residual", "side")
 
 
 def regression_report(predictions: DataFrame) -> DataFrame:

@@ -265,7 +265,7 @@ def run_customer_study(df: DataFrame) -> dict[str, DataFrame]:
     out["kmeans_elbow"] = cluster.kmeans_elbow(df, CLUSTER_COLUMNS, range(1, 10), 10, 42)
     seg, _ = cluster.kmeans_segments(df, CLUSTER_COLUMNS, KEY, 3, 10, 42)
     out["kmeans_segments"] = seg
-    out["segment_profile"] = segment_profile(df.join(seg, KEY))
+    out["cluster_profile"] = segment_profile(df.join(seg, KEY))
     labels = cluster.dbscan(df, CLUSTER_COLUMNS, KEY, eps=1.6, min_samples=5)
     out["dbscan"] = labels
     out["dbscan_summary"] = cluster.dbscan_summary(labels)

@@ -70,6 +70,12 @@ def retail_kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
     return stats.kruskal_wallis(lines(spark, folder), RESPONSES, FACTOR)
 
 
+def retail_country_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pairs of countries differ in Quantity and in Price, after Holm's correction."""
+    pairs = stats.dunn_pairs(lines(spark, folder), RESPONSES, FACTOR)
+    return pairs.withColumnsRenamed({"a": "country_a", "b": "country_b"})
+
+
 def retail_price_qq(spark: SparkSession, folder: str) -> DataFrame:
     """Normal Q-Q table of unit prices with the least-squares line."""
     return profile.qq_normal(lines(spark, folder), "Price")
@@ -88,7 +94,11 @@ def retail_monthly_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 def retail_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Exact distinct StockCodes per country, rank 1 = most varied."""
-    d = profile.distinct_by_group(lines(spark, folder), FACTOR, "StockCode", name="products")
+    return _products_per_country(lines(spark, folder))
+
+
+def _products_per_country(df: DataFrame) -> DataFrame:
+    d = profile.distinct_by_group(df, FACTOR, "StockCode", name="products")
     return rank_rows(d, [("products", True), (FACTOR, False)]).select(FACTOR, "products", "rank")
 
 
@@ -167,7 +177,7 @@ def run_country_study(df: DataFrame) -> dict[str, DataFrame]:
         "missing_profile": profile.missing_profile(d.select(*SOURCE_COLUMNS)),
         "describe": profile.describe(d, RESPONSES),
         "monthly_quantity": profile.monthly_sum(d, "InvoiceDate", "Quantity", "total_quantity"),
-        "products_per_country": profile.distinct_by_group(d, FACTOR, "StockCode", name="products"),
+        "products_per_country": _products_per_country(d),
         "price_qq": profile.qq_normal(d, "Price"),
     }
     anova = stats.anova_oneway(d, RESPONSES, FACTOR)

@@ -15,14 +15,14 @@ def folder(data_dir):
 
 def test_house_price_study(spark, folder):
     out = house.run_price_study(house.sales(spark, folder))
-    rows = {r["model"]: r for r in out["models"].collect()}
+    rows = {r["model"]: r for r in out["summary"].collect()}
     assert set(rows) == {"ols", "log_ols", "lasso"}
     n = out["n_used"].first()["n"]
     for r in rows.values():
         assert r["r2"] <= 1 and r["mae"] <= r["rmse"] + 1e-12
     assert rows["ols"]["n_train"] + rows["ols"]["n_test"] == n
     assert rows["ols"]["n_test"] == -(-2 * n // 10)
-    assert out["lasso_terms"].count() >= 1
+    assert out["lasso_coefficients"].count() >= 1
 
 
 def test_hotel_cancellation_study(spark, folder):
