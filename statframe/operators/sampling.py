@@ -2,18 +2,19 @@
 
 ``randomSplit`` and ``sampleBy`` depend on partitioning and give inexact
 sizes.  Here every row is ordered by a seeded hash of its content, so the
-result depends only on the data and the seed.  Identical rows are first
-collapsed into one row with a copy count (a group of copies can be huge),
-ranked by weight, and expanded back at the end in chunks that spread over
-tasks.
+result depends only on the data and the seed.  Splits find the hash up to which
+rows are taken from a histogram and then compare each row with it in place.
+Where rows must be ranked, identical ones are first collapsed into one row with
+a copy count (a group of copies can be huge) and expanded back at the end in
+chunks that spread over tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.common import attach_group_values
@@ -22,16 +23,6 @@ from statframe.operators.ranks import cumulative_weight, uniform_long_bounds
 _CHUNK = 65536
 
 
-def _quota_expr(label: str | None, quotas) -> Column:
-    if label is None:
-        return quotas if isinstance(quotas, Column) else F.lit(int(quotas))
-    e = None
-    for k, q in quotas.items():
-        cond = F.col(label).isNull() if k is None else (F.col(label) == F.lit(k))
-        e = F.when(cond, F.lit(int(q))) if e is None else e.when(cond, F.lit(int(q)))
-    return e.otherwise(F.lit(0)) if e is not None else F.lit(0)
-
-
 def replicate(df: DataFrame, count: str, chunk: int = _CHUNK) -> DataFrame:
     """Repeat each row ``count`` times (rows with count <= 0 vanish).
 
@@ -55,44 +46,73 @@ def hash_ranked(df: DataFrame, seed: int, by: Sequence[str] = (), cols: Sequence
     """Distinct rows with ``_copies`` and their rank range [_first, _cum] in seeded-hash order per group."""
     cols = list(cols if cols is not None else df.columns)
     c = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    # Hashes skip nulls, so the places of the nulls are hashed too: (null, 1) and (1, null) must not tie.
-    # They are read from one packed text; a null test for each column would make the optimizer's constraints explode.
-    places = F.to_csv(F.struct(*[F.col(x).alias(f"c{i}") for i, x in enumerate(cols)]), {"nullValue": "\\N"})
-    c = c.withColumn("_h1", F.xxhash64(F.lit(seed), places)).withColumn("_h2", F.hash(F.lit(seed), places))
+    # JSON names the fields that are not null, so (null, 1) and (1, null) never tie.
+    text = F.to_json(F.struct(*[F.col(x).alias(f"c{i}") for i, x in enumerate(cols)]))
+    c = c.withColumn("_h1", F.xxhash64(F.lit(seed), text)).withColumn("_h2", F.hash(F.lit(seed), text))
     # The hash is uniform over the 64-bit integers, so even boundaries give even buckets
     # without a pass over the data; the second hash breaks (vanishingly rare) ties.
     r = cumulative_weight(c, ["_h1", "_h2"], "_copies", list(by), bounds=uniform_long_bounds(df.sparkSession))
     return r.withColumn("_first", F.col("_cum") - F.col("_copies") + 1).drop("_h1", "_h2")
 
 
-def take_by_quota(df: DataFrame, quotas, seed: int = 42, label: str | None = None,
-                  side: str = "side", taken: str = "test", rest: str = "train",
-                  keep_rest: bool = True) -> DataFrame:
-    """Mark the first ``quota`` rows of each class (seeded-hash order) as ``taken``.
+def _split_copies(df: DataFrame, quota: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The first ``quota`` rows in hash order and the others, for rows of which most are copies."""
+    r = hash_ranked(df, seed)
+    take = F.least(F.greatest(F.lit(quota) - F.col("_first") + 1, F.lit(0)), F.col("_copies"))
+    r = r.withColumn("_take", take).withColumn("_left", F.col("_copies") - F.col("_take")).checkpoint(eager=True)
+    return tuple(replicate(r.select(*df.columns, F.col(n).alias("_times")), "_times") for n in ("_take", "_left"))
+
+
+def take_by_quota(df: DataFrame, quotas: Callable[[dict], Mapping], seed: int = 42, label: str | None = None,
+                  side: str = "side", taken: str = "test", rest: str = "train") -> DataFrame:
+    """Every row with its ``side``: the first rows of each class in seeded-hash order are ``taken``, as many as its quota.
 
-    ``quotas`` is an int or a Column for a single group, or a mapping
-    class -> count when ``label`` names the class column.
+    ``quotas`` turns rows per class into quotas; without a ``label`` the only
+    class is None.  Rows stay where they are.  A histogram of the hashes finds
+    the range in which a class reaches its quota, the hashes in that range the
+    last one taken, and every row is compared with it.  Only where equal rows
+    straddle that point are these counted and dealt to both sides.  ``df`` is
+    read several times, so it should be a table and not a long computation.
     """
-    cols = df.columns
-    r = hash_ranked(df, seed, [label] if label else [])
-    q = _quota_expr(label, quotas)
-    take = F.least(F.greatest(q - F.col("_first") + 1, F.lit(0)), F.col("_copies"))
-    r = r.withColumn("_take", take).withColumn("_left", F.col("_copies") - F.col("_take"))
-    # Materialise the ranked rows once in the shared checkpoint folder: both sides and both
-    # expansion paths read it, so nested sampling steps never recompute each other's plans.
-    r = r.select(*cols, "_take", "_left").checkpoint(eager=True)
-    t = replicate(r.select(*cols, F.col("_take")), "_take").withColumn(side, F.lit(taken))
-    if not keep_rest:
-        return t.drop(side)
-    o = replicate(r.select(*cols, F.col("_left")), "_left").withColumn(side, F.lit(rest))
-    return t.unionByName(o)
+    hashed = F.xxhash64(F.lit(seed), *df.columns)
+    own = F.col(label) if label else F.lit(None).cast("string")
+    rows = df.select(own.alias("label"), hashed.alias("hash"))
+    ranges = rows.groupBy("label", F.shiftright("hash", 48).alias("part")).count().collect()
+    totals: dict = {}
+    for r in ranges:
+        totals[r.label] = totals.get(r.label, 0) + r["count"]
+    left = {k: min(n, totals[k]) for k, n in quotas(totals).items() if k in totals and n > 0}
+    within = {}
+    for r in sorted(ranges, key=lambda r: r.part):
+        if r.label in left and r.label not in within:
+            if r["count"] >= left[r.label]:
+                within[r.label] = r.part
+            else:
+                left[r.label] -= r["count"]
+    is_taken, straddling = F.lit(False), []
+    for k, part in within.items():
+        of_class = own.eqNullSafe(F.lit(k)) if label else F.lit(True)
+        near = rows.where(F.col("label").eqNullSafe(F.lit(k)) & (F.shiftright("hash", 48) == part))
+        for r in sorted(near.groupBy("hash").count().collect(), key=lambda r: r.hash):
+            if r["count"] >= left[k]:
+                break
+            left[k] -= r["count"]
+        is_taken = is_taken | (of_class & (hashed <= r.hash))
+        if r["count"] > left[k]:
+            straddling.append((of_class & (hashed == r.hash), left[k]))
+    marked = df
+    for these, _ in straddling:
+        marked = marked.where(~these)
+    marked = marked.withColumn(side, F.when(is_taken, taken).otherwise(rest))
+    for these, quota in straddling:
+        for part, name in zip(_split_copies(df.where(these), quota, seed), (taken, rest), strict=True):
+            marked = marked.unionByName(part.withColumn(side, F.lit(name)))
+    return marked
 
 
 def train_test_split(df: DataFrame, test_size: float = 0.2, seed: int = 42, side: str = "side") -> DataFrame:
     """Every row once with ``side`` = 'test' or 'train'; exactly ceil(test_size * N) test rows."""
-    n = df.agg(F.count(F.lit(1))).scalar()
-    quota = F.ceil(F.lit(test_size) * n).cast("long")
-    return take_by_quota(df, quota, seed, side=side)
+    return take_by_quota(df, lambda rows: {None: math.ceil(test_size * sum(rows.values()))}, seed, side=side)
 
 
 def split_fast(df: DataFrame, test_size: float = 0.2, seed: int = 42, side: str = "side") -> DataFrame:
@@ -143,18 +163,14 @@ def stratified_quotas(counts: Mapping, test_size: float) -> dict:
 def stratified_split(df: DataFrame, label: str, test_size: float = 0.25, seed: int = 42,
                      side: str = "side") -> DataFrame:
     """Seeded split that keeps class shares (largest-remainder quotas per class)."""
-    quotas = stratified_quotas(class_counts(df, label), test_size)
-    return take_by_quota(df, quotas, seed, label=label, side=side)
+    return take_by_quota(df, lambda rows: stratified_quotas(rows, test_size), seed, label=label, side=side)
 
 
 def undersample(df: DataFrame, label: str, seed: int = 42) -> DataFrame:
     """Cut every class to the smallest class size, without replacement (NULL labels dropped)."""
     d = df.where(F.col(label).isNotNull())
-    counts = class_counts(d, label)
-    if not counts:
-        return d
-    m = min(counts.values())
-    return take_by_quota(d, {k: m for k in counts}, seed, label=label, keep_rest=False)
+    marked = take_by_quota(d, lambda rows: dict.fromkeys(rows, min(rows.values(), default=0)), seed, label=label, side="_side")
+    return marked.where("_side = 'test'").drop("_side")
 
 
 def oversample(df: DataFrame, label: str, seed: int = 42) -> DataFrame:

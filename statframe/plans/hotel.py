@@ -167,12 +167,12 @@ def hotel_coefficient_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def hotel_undersample(spark: SparkSession, folder: str) -> DataFrame:
     """Classes cut to the smaller class size without replacement."""
-    return sampling.undersample(distinct_bookings(spark, folder), LABEL, 42)
+    return sampling.undersample(written(distinct_bookings(spark, folder), "bookings"), LABEL, 42)
 
 
 def hotel_oversample(spark: SparkSession, folder: str) -> DataFrame:
     """Smaller class redrawn with replacement up to the larger class size."""
-    return sampling.oversample(distinct_bookings(spark, folder), LABEL, 42)
+    return sampling.oversample(written(distinct_bookings(spark, folder), "bookings"), LABEL, 42)
 
 
 def balance_summary(before: DataFrame, after: DataFrame, method: str) -> DataFrame:
@@ -183,7 +183,7 @@ def balance_summary(before: DataFrame, after: DataFrame, method: str) -> DataFra
 
 def hotel_auto_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per class before and after automatic balancing, with the method used."""
-    d = distinct_bookings(spark, folder)
+    d = written(distinct_bookings(spark, folder), "bookings")
     balanced, method = sampling.auto_balance(d, LABEL, 42)
     return balance_summary(d, balanced, method)
 

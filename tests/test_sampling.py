@@ -79,3 +79,20 @@ def test_auto_balance_and_weights(labelled):
     n0, n1 = w[0]["rows"], w[1]["rows"]
     assert w[1]["balanced_weight"] == pytest.approx((n0 + n1) / (2 * n1))
     assert w[1]["pos_weight"] == pytest.approx(n0 / n1) and w[0]["pos_weight"] == 1.0
+
+
+def test_null_marks_in_texts_do_not_tie(spark):
+    """Rows that differ only in where a null or a text that looks like one stands."""
+    rows = [("\\N", None), (None, "\\N"), (None, None), ("", None), (None, "")] * 8
+    for order in (rows, rows[::-1]):
+        out = sampling.train_test_split(spark.createDataFrame(order, "a string, b string").repartition(3), 0.3, 5)
+        found = _rows(out)
+        assert sum(n for row, n in found.items() if row[2] == "test") == 12
+        assert found == (first := found if order is rows else first)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.001, 0.5, 0.999, 1.0])
+def test_split_of_copies_is_exact(spark, share):
+    df = spark.range(1000).selectExpr("if(id < 700, 0, id) as x")
+    out = sampling.train_test_split(df, share, 9)
+    assert out.where("side = 'test'").count() == math.ceil(share * 1000) and _rows(out, ["side"]) == _rows(df)
