@@ -127,7 +127,8 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     Where one secret holds another, the longer goes first, so it vanishes whole.
     """
     key = F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64("text").cast("string"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text", key.alias("key"))
+    others = [c for c in docs.columns if c != "text"]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text", key.alias("key"))
     values = find_secrets(rows, "key").groupBy("key").agg(F.collect_set(F.struct(F.length("value").alias("chars"), "value")).alias("found"))
     values = kept(values.select("key", F.sort_array("found", asc=False).alias("found")), "secrets")
     clean = F.coalesce(F.expr(f"aggregate(found, text, (t, v) -> replace(t, v.value, '{mark}'))"), "text")
