@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     again = kept(only_keys(rows, repeated, "doc_id").dropDuplicates(["doc_id", "text"]).withColumn("doc_id", free), "texts")
     rows = without_keys(rows, repeated, "doc_id").unionByName(again)
     copies = near_duplicates.near_duplicate_groups(rows, percent=80).where("not kept").select("doc_id")
-    return without_keys(rows, kept(copies, "copies"), "doc_id").select("row.*")
+    return without_keys(rows.select("row", "doc_id"), kept(copies, "copies"), "doc_id").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

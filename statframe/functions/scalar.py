@@ -56,13 +56,6 @@ def booking_dates(df: DataFrame, year: str, month_name: str, day: str, lead_days
     )
 
 
-def parse_timestamp(c, fmt: str | None = None) -> Column:
-    """Text to a timestamp without time zone; unparseable text gives NULL."""
-    if fmt is None:
-        return F.try_to_timestamp(_col(c)).cast("timestamp_ntz")
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
-
-
 def parse_basic_timestamp(c) -> Column:
     """ISO basic date-time text ``yyyyMMddTHHmmss`` to a timestamp without time zone.
 
@@ -129,14 +122,3 @@ def significance_label(p, cuts: tuple[float, float] = (0.001, 0.05)) -> Column:
         .when(p < cuts[1], F.lit("significant"))
         .otherwise(F.lit("not significant"))
     )
-
-
-def nan_to_null(c) -> Column:
-    """Turn floating NaN into NULL so it neither sorts high nor poisons sums."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
-
-def derive_features(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns from expressions (NULL inputs propagate)."""
-    return df.withColumns(dict(exprs))

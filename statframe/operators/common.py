@@ -96,21 +96,3 @@ def rank_rows(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "ran
 def attach_columns(df: DataFrame, other: DataFrame, id_cols: Sequence[str]) -> DataFrame:
     """Attach ``other``'s columns to the rows of ``df`` with the same identity (left join on ``id_cols``)."""
     return join_null_safe(df, other, id_cols, "left")
-
-
-def sort_desc(df: DataFrame, col: str, k: int | None = None, tie: str | None = None) -> DataFrame:
-    """Descending order with NULLs last (ties by ``tie``); ``k`` keeps the top k as a report."""
-    order = [F.col(col).desc_nulls_last()] + ([F.col(tie).asc()] if tie else [])
-    out = df.orderBy(*order)
-    return out.limit(k) if k is not None else out
-
-
-def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows in an explicit order (a distributed top-n, no global sort)."""
-    return df.orderBy(*order_by).limit(n)
-
-
-def order_by_list(df: DataFrame, col: str, order: Sequence) -> DataFrame:
-    """Order rows by the position of ``col`` in ``order``; values not listed go last."""
-    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col))
-    return df.orderBy(F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1)), F.col(col))

@@ -226,10 +226,3 @@ def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequ
     filled = text.select(*[F.coalesce(F.col(c), F.lit(modes[c])).alias(c) for c in categorical])
     pre.cat_levels = levels(filled, categorical)
     return pre
-
-
-def one_hot(train: DataFrame, df: DataFrame, cols: Sequence[str], prefix: str = "") -> DataFrame:
-    """Indicator columns for every level seen in ``train``; a level unseen there encodes as all zeros."""
-    lv = levels(train, cols)
-    ind = indicator_columns(lv, drop_first=False, prefix=prefix)
-    return df.withColumns({n: e for n, e in ind})

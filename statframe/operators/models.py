@@ -346,17 +346,3 @@ def score(model, df: DataFrame, keep: Sequence[str], boosted: bool = False) -> D
         cols.append(margin.alias("margin"))
     return t.select(*cols, prob.alias("probability"),
                     F.when(prob > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"))
-
-
-def fit_log_ols(train: DataFrame, target: str, numeric: Sequence[str], categorical: Sequence[str]):
-    """OLS of ln(target) on numeric columns and indicators of ``categorical`` (smallest level dropped).
-
-    Rows with a non-positive target are left out.  Returns (model, feature names).
-    """
-    from statframe.operators.features import indicator_columns, levels
-
-    d = train.where(F.col(target) > 0).na.drop("any", subset=[*numeric, *categorical])
-    ind = indicator_columns(levels(d, categorical), drop_first=True)
-    d = d.withColumns({n: e for n, e in ind}).withColumn("_log_target", F.log(F.col(target)))
-    names = [*numeric, *[n for n, _ in ind]]
-    return fit_ols(d, "_log_target", names), names

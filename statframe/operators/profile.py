@@ -27,7 +27,6 @@ from statframe.operators.ranks import exact_quantiles, expand_ranks, global_rank
 from statframe.sources.scratch import written
 
 
-
 def describe(df: DataFrame, cols: Sequence[str] | None = None, exact: bool = True) -> DataFrame:
     """Per numeric column: non-null count, mean, sample std, min, quartiles, max.
 
@@ -129,15 +128,6 @@ def column_totals(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return agg.unpivot([], list(cols), "column", "total")
 
 
-def group_means(df: DataFrame, group: str, cols: Sequence[str], digits: int | None = 2) -> DataFrame:
-    """Group size and the mean of each column per group, optionally rounded."""
-    aggs = [F.count(F.lit(1)).alias("size")]
-    for c in cols:
-        m = F.avg(F.col(c).cast("double"))
-        aggs.append((round_half_even(m, digits) if digits is not None else m).alias(c))
-    return df.groupBy(group).agg(*aggs)
-
-
 def count_where(df: DataFrame, predicates: Mapping[str, Column], total: str = "rows") -> DataFrame:
     """Row count plus one conditional count per named predicate (NULL counts as false)."""
     aggs = [F.count(F.lit(1)).alias(total)]

@@ -5,7 +5,6 @@ import os
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statframe.sources import csv as csvsrc
