@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from statframe.llm.stages import kept
 from statframe.llm.tokens import encode, vocabulary_path
 from statframe.llm.words import slices
 from statframe.sources.tables import read_table
@@ -40,7 +41,7 @@ def context_totals(lengths: DataFrame) -> DataFrame:
     Sums run within blocks of lengths and then over the blocks, so no task
     sorts all lengths.
     """
-    by_length = lengths.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
+    by_length = kept(lengths.groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs")), "lengths")  # read twice below
     by_length = by_length.withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
     blocks = by_length.groupBy("block").agg(F.sum("n_docs").alias("docs"),
                                             F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
