@@ -140,3 +140,17 @@ def test_monthly_totals_stream_updates_late_months(spark):
     ingest.monthly_totals_stream(spark, f"{landing}/*", target, ckpt, schema)
     got = dict(map(tuple, ingest.read_monthly_totals(spark, target).collect()))
     assert got == {"2010-01": 4, "2010-02": 3, "2010-03": 1}
+
+
+def test_a_large_file_without_line_breaks_in_texts_is_split(spark, tmp_path):
+    for read, sep in ((csvsrc.read_csv, ","), (csvsrc.read_tsv, "\t")):
+        path = tmp_path / f"{read.__name__}.txt"
+        path.write_text(f"k{sep}name\n" + "".join(f"{k}{sep}name {k}\n" for k in range(20_000)))
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+        try:
+            split, whole = read(spark, str(path), multi_line=False), read(spark, str(path))
+            assert split.rdd.getNumPartitions() > 1 == whole.rdd.getNumPartitions()
+            assert sorted(split.collect()) == sorted(whole.collect()) and split.count() == 20_000
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
