@@ -35,6 +35,22 @@ def test_logistic_stationary_point(synthetic):
     assert np.max(np.abs(grad)) < 1e-8
 
 
+def test_logistic_fit_spreads_a_large_table_over_more_tasks(synthetic, monkeypatch):
+    expected = models.fit_logistic(synthetic, "y")
+    parts, terms = [], models._newton_terms
+
+    def counted(df, *rest):
+        parts.append(df.rdd.getNumPartitions())
+        return terms(df, *rest)
+
+    n = synthetic.where("y is not null").count()
+    monkeypatch.setattr(models, "TASK_ROWS", -(-n // 10))
+    monkeypatch.setattr(models, "_newton_terms", counted)
+    fit = models.fit_logistic(synthetic.coalesce(1), "y")
+    assert set(parts) == {10}
+    assert np.allclose(fit.coefficients, expected.coefficients, atol=1e-10)
+
+
 def test_lasso_kkt(synthetic):
     fit = models.fit_lasso_cv(synthetic, "t", ["a", "b", "c"], folds=5, seed=42)
     pdf = synthetic.select("a", "b", "c", "t").toPandas()
