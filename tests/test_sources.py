@@ -4,10 +4,12 @@ import io
 import os
 import zipfile
 
+import pandas as pd
 import pytest
 from pyspark.sql.types import StructType
 
 from statframe.sources import csv as csvsrc
+from statframe.sources import workbooks
 from statframe.sources.scratch import new_folder
 from statframe.sources.workbooks import read_workbooks, union_by_name
 from statframe.streaming import ingest
@@ -104,6 +106,29 @@ def test_workbook_sheets_stack_by_name(spark, schema):
     assert len(capped) == 2
 
 
+def test_a_large_sheet_is_parsed_in_pieces(spark, schema, monkeypatch):
+    folder = new_folder(spark, "test_books").replace("file:", "")
+    os.makedirs(folder)
+    # Made-up lines: every third names the shared text, others end like a row but for the escaping.
+    cell = ['<c r="A{0}" t="s"><v>1</v></c>', '<c r="A{0}" t="inlineStr"><is><t>&lt;/row&gt;{0}</t></is></c>', ""]
+    xml = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="inlineStr"><is><t>qty</t></is></c></row>' + "".join(
+        f'<row r="{r}">' + cell[r % 3].format(r) + f'<c r="B{r}"><v>{r}</v></c></row>' for r in range(2, 2002))
+    with open(f"{folder}/book.xlsx", "wb") as fh:
+        fh.write(_tiny_xlsx([("one", xml), ("none", "")]))
+    monkeypatch.setattr(workbooks, "PIECE_BYTES", 1000)
+    with open(f"{folder}/book.xlsx", "rb") as fh:
+        given = pd.DataFrame({"path": ["book.xlsx"], "content": [fh.read()]})
+    pieces = pd.concat(workbooks._cut(None)([given]))
+    assert len(pieces) > 50 and pieces["body"].str.len().max() < 2000
+    fields = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    rows = pd.concat(workbooks._parse(fields, None, 300)([pieces]))
+    text = ["shared text", "</row>{0}", None]
+    assert [*zip(rows["name"], rows["qty"], rows["sheet_row"], strict=True)] == [(text[r % 3] and text[r % 3].format(r), r, r) for r in range(2, 2002)]
+    capped = pd.concat(workbooks._parse(fields, 700, 300)([pd.concat(workbooks._cut(700)([given]))]))
+    assert capped["sheet_row"].tolist() == list(range(2, 702))
+    assert read_workbooks(spark, folder, schema).count() == 2000
+
+
 def test_union_by_name(spark):
     a = spark.createDataFrame([(1, "x")], "k int, v string")
     b = spark.createDataFrame([("y", 2)], "v string, k int").drop("v")
