@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statframe.operators import profile
-from statframe.operators.ranks import exact_quantiles, global_rank
+from statframe.operators.ranks import exact_quantiles, expand_ranks, global_rank
 
 
 @pytest.fixture(scope="module")
@@ -131,3 +131,10 @@ def test_value_counts_and_totals(spark):
     t = {r["column"]: r["total"] for r in profile.column_totals(df, ["n"]).collect()}
     assert t == {"n": 6}
     assert profile.count_where(df, {"big": F.col("n") > 1}).first()["big"] == 2
+
+
+def test_expanded_ranks_are_spread_over_tasks(spark):
+    ranks = global_rank(spark.range(2000).select((F.col("id") % 50).cast("double").alias("v")), "v")
+    points = expand_ranks(ranks, "v").select("i", F.spark_partition_id().alias("task")).collect()
+    assert sorted(p.i for p in points) == list(range(1, 2001))
+    assert len({p.task for p in points}) > 1
