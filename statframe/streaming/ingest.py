@@ -86,11 +86,13 @@ def merge_exports(exports: DataFrame, target: str, checkpoint: str, judge: Calla
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = judge(batch)
+        # Reading fields costs far more than reading the file, which one task does: all tasks share that work, and do it once.
+        lines = judge(batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)).persist()
         good = newest_versions(lines.where("problems is null").drop("problems"), key, newest_by)
         # A batch that is repeated after a stop overwrites what it wrote before.
         good.write.mode("overwrite").parquet(f"{target}/accepted/batch_id={batch_id}")
         lines.where("problems is not null").write.mode("overwrite").parquet(f"{target}/rejected/batch_id={batch_id}")
+        lines.unpersist()
 
     # Both tables exist from the start, even if no export ever arrives.
     none = judge(exports.sparkSession.createDataFrame([], exports.schema))

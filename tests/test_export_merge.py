@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from statframe.plans import exports
 from statframe.streaming import ingest
@@ -46,6 +47,19 @@ def test_a_repeated_micro_batch_changes_nothing(spark, tmp_path):
     assert {(r.Invoice, r.InvoiceLine): (r.Quantity, r.line_id) for r in exports.invoice_lines(spark, target).collect()} == NOW
 
 
+def test_all_tasks_read_the_fields_of_one_file(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "target")
+    spark.createDataFrame([line(n, 1, number=str(n)) for n in range(40)], SCHEMA).coalesce(1).write.parquet(landing)
+
+    def judge(raw):
+        return exports.read_fields(raw).withColumn("task", F.spark_partition_id())
+
+    stream = ingest.export_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema)
+    ingest.merge_exports(stream, target, str(tmp_path / "checkpoint"), judge, exports.KEY, exports.NEWEST_BY)
+    found = ingest.read_merged(spark, target, exports.KEY, exports.NEWEST_BY).collect()
+    assert len(found) == 40 and len({r.task for r in found}) > 1
+
+
 def test_fields_are_read_by_their_rules(spark):
     good = [line(1, 1, "-3"), line(2, 1, "007", price="1e3"), line(3, 1, price=" .5"), line(4, 1, price="5.", customer="NULL"), line(5, 1, country=" ")]
     bad = {
