@@ -121,3 +121,17 @@ def test_tree_shap_matches_brute_force(synthetic):
     margins = sorted(sc["margin"] for sc in scored)
     sums = sorted(next(iter(f.values()))["base"] + sum(v["shap"] for v in f.values()) for f in by_key.values())
     assert sums == pytest.approx(margins, abs=1e-9)
+
+
+def test_distribution_computes_attributions_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def attribution(x):
+        computed.add(1)
+        return 2.0 * x
+
+    rows = spark.range(60).select(F.lit("a").alias("feature"), F.col("id").cast("double").alias("value"))
+    bins = explain.shap_distribution(rows.withColumn("shap", attribution("value")), bins=6).collect()
+    assert {(b.bin, b.n, b.shap_mean) for b in bins} == {(k, 10, 20.0 * k - 11.0) for k in range(1, 7)}
+    assert computed.value == 60
