@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from statframe.operators import explain, models
+from statframe.operators import explain, forest, models
 
 
 @pytest.fixture(scope="module")
@@ -135,3 +135,37 @@ def test_distribution_computes_attributions_once(spark):
     bins = explain.shap_distribution(rows.withColumn("shap", attribution("value")), bins=6).collect()
     assert {(b.bin, b.n, b.shap_mean) for b in bins} == {(k, 10, 20.0 * k - 11.0) for k in range(1, 7)}
     assert computed.value == 60
+
+
+@pytest.fixture(scope="module")
+def guesses(spark):
+    """Labels that no feature explains, so trees must grow until they know every row."""
+    rnd = random.Random(8)
+    rows = [(i, *(round(rnd.gauss(0, 1), 2) for _ in range(4)), int(rnd.random() < 0.3)) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double, y int")
+    return VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df)
+
+
+def test_deeper_forests_take_no_more_passes(spark, guesses):
+    jobs = []
+    for rows in (guesses.where("id < 60"), guesses):
+        spark.sparkContext.setJobGroup(f"forest-{len(jobs)}", "fit a forest")
+        models.fit_random_forest(rows, "y", num_trees=5)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{len(jobs)}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
+
+
+def test_forest_is_the_same_however_its_nodes_are_shared_out(guesses, monkeypatch):
+    def chances(rows):
+        fitted = models.fit_random_forest(rows, "y", num_trees=6)
+        return fitted, {r.id: r.probability for r in models.score(fitted, guesses, ["id", "y"]).collect()}
+
+    whole, expected = chances(guesses)
+    monkeypatch.setattr(forest, "PART_ROWS", 100)
+    monkeypatch.setattr(forest, "SENT_BYTES", 1)
+    parts, found = chances(guesses.repartition(5))
+    assert not any(top.splits for top in whole.tops) and all(len(top.splits) > 5 for top in parts.tops)
+    assert found == pytest.approx(expected, abs=1e-12) and len(found) == 1500
+    labels = {r.id: r.y for r in guesses.collect()}
+    assert np.mean([(p > 0.5) == (labels[i] == 1) for i, p in found.items()]) > 0.9
